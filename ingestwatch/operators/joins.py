@@ -1,0 +1,24 @@
+"""Joins whose small side is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest row count a side may have to be broadcast to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with an aggregated ``small`` side.
+
+    The small side (one row per query, run or stream) is counted first and
+    broadcast only when it has at most ``max_rows`` rows; a broadcast join
+    never shuffles ``big``, so a hot key in ``big`` costs nothing extra.
+    Beyond the bound the join is left to a shuffle join, where adaptive
+    execution splits skewed partitions.
+    """
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
