@@ -7,9 +7,11 @@ returns a DataFrame; nothing is collected on the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ingestwatch.operators import lifecycle, logs, progress
-from ingestwatch.session import ensure_utc
+from ingestwatch.operators import audit, lifecycle, logs, progress
+from ingestwatch.session import ensure_utc, new_work_dir
+from ingestwatch.sources import sinks
 from ingestwatch.sources.tables import (LOG_RECORDS, QUERY_EVENTS, QUERY_PROGRESS,
                                         read_table)
 
@@ -182,3 +184,36 @@ def exception_signatures(spark, base_dir):
 
 def custom_dimension_records(spark, base_dir):
     return logs.custom_dimension_records(_logs(spark, base_dir))
+
+
+# -- delivery -------------------------------------------------------------------
+
+def audit_upload(spark, base_dir, stream: str = audit.AUDIT_STREAM, table_path: str | None = None):
+    """Append every query's audit record to the audit table and return the table.
+
+    The table lives under the shared checkpoint folder unless ``table_path``
+    names one; appending again after a retry adds nothing.
+    """
+    path = table_path or new_work_dir(spark, "audit-table")
+    audit.append_audit(audit.audit_table_rows(_progress(spark, base_dir), stream), path)
+    return audit.read_audit_table(spark, path)
+
+
+def log_store_delivery(spark, base_dir, store: str | None = None, batch_rows: int = 500):
+    """Deliver routed log records in batches to a log store; return one status per batch.
+
+    ``store`` is a folder standing for the store's ingestion endpoint (a
+    fresh one under the shared folder by default).  Statuses are written
+    once, so each batch is sent once per run; records of failed batches are
+    kept next to them for a retry.
+    """
+    work = new_work_dir(spark, "log-delivery")
+    rows = logs.log_export(_logs(spark, base_dir)).withColumn(
+        "record_id", F.col("record_id").cast("string"))
+    statuses = sinks.deliver(rows, sinks.FolderDrop(store or f"{work}/store"), "record_id",
+                             "destination", batch_rows)
+    statuses.write.mode("append").parquet(f"{work}/status")
+    written = spark.read.parquet(f"{work}/status")
+    sinks.failed_records(rows, written, "record_id").write.mode("append").parquet(
+        f"{work}/failed")
+    return written.drop("record_ids")
