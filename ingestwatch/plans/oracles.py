@@ -5,11 +5,12 @@ The statements live as ``.sql`` files beside the operators
 on DuckDB over the telemetry tables registered as views under their own
 names, with the session time zone set to UTC; the tests compare each Spark
 job with its statement.  Fragments whose name starts with '_' are shared
-common table expressions, inserted where a statement names them in braces.
+common table expressions, inserted where a statement names them in braces; ``{query:NAME}`` inserts the statement of job NAME.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "operators" / "sql"
@@ -22,6 +23,8 @@ def _fragments() -> dict[str, str]:
 def load(name: str) -> str:
     """The reference statement of job ``name`` with shared fragments filled in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
+    for other in re.findall(r"\{query:(\w+)\}", text):
+        text = text.replace("{query:" + other + "}", load(other))
     for key, fragment in _fragments().items():
         body = "\n".join(line for line in fragment.splitlines() if not line.startswith("--"))
         text = text.replace("{" + key + "}", body)
