@@ -2,7 +2,7 @@
 calls AS (SELECT DISTINCT ON (upload_id) * FROM metric_uploads),
 arrays AS (
   SELECT *, json_array_length(body)::BIGINT AS n FROM calls
-  WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END),
 elements AS (
   SELECT upload_id, stream_name, received_at, i::INTEGER AS record_index,
          json_extract(body, '$[' || i || ']') AS record
