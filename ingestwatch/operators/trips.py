@@ -64,13 +64,30 @@ def is_json_object(line: Column) -> Column:
     return F.json_object_keys(line).isNotNull()
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``blank``, ``loaded`` and the parsed struct ``_t`` to each line."""
+def parse_once(df: DataFrame) -> DataFrame:
+    """Keep later filters above the parse, so each line is parsed once.
+
+    Catalyst pushes a filter below the projection that parses a line and
+    substitutes the parse into every reference, which parses the line
+    again for each field the filter reads.  A generator over a one-element
+    array is a boundary filters referring to its output cannot cross.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def classify_lines(lines: DataFrame, only_loaded: bool = False) -> DataFrame:
+    """Add ``blank``, ``loaded`` and the parsed struct ``_t`` to each line.
+
+    With ``only_loaded`` the lines that are not JSON objects are dropped
+    before parsing.
+    """
     blank = is_blank(F.col("line"))
     loaded = ~blank & is_json_object(F.col("line"))
-    return (lines.withColumn("blank", blank)
-            .withColumn("loaded", loaded)
-            .withColumn("_t", F.when(loaded, F.from_json("line", TRIP_TEXT_SCHEMA))))
+    marked = lines.withColumn("blank", blank).withColumn("loaded", loaded)
+    if only_loaded:
+        marked = marked.where("loaded")
+    return parse_once(marked.withColumn(
+        "_t", F.when(F.col("loaded"), F.from_json("line", TRIP_TEXT_SCHEMA))))
 
 
 def _field(name: str) -> Column:
@@ -101,13 +118,13 @@ def trip_rows(lines: DataFrame, strict: bool = False, keep: list[str] | None = N
               ) -> DataFrame:
     """Loaded trip rows: one per line that is a JSON object, declared fields typed."""
     extra = [c for c in (keep or []) if c not in ("file_name", "line_number")]
-    classified = classify_lines(lines).where("loaded")
+    classified = classify_lines(lines, only_loaded=True)
     return classified.select("file_name", "line_number", *trip_values(strict), *extra)
 
 
 def raw_times(lines: DataFrame) -> DataFrame:
     """Loaded lines with their pickup and dropoff texts and converted values."""
-    classified = classify_lines(lines).where("loaded")
+    classified = classify_lines(lines, only_loaded=True)
     return classified.select("file_name", "line_number",
                              _field(PICKUP).alias("pickup_text"),
                              _field(DROPOFF).alias("dropoff_text"),
