@@ -75,19 +75,29 @@ def parse_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
+CORRUPT = "_corrupt_record"
+_PARSE_SCHEMA = T.StructType(TRIP_TEXT_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
+
+
 def classify_lines(lines: DataFrame, only_loaded: bool = False) -> DataFrame:
     """Add ``blank``, ``loaded`` and the parsed struct ``_t`` to each line.
 
-    With ``only_loaded`` the lines that are not JSON objects are dropped
-    before parsing.
+    Each line is parsed once.  A line that parses cleanly is a JSON object;
+    only lines the parser flags (malformed, or an object with a badly typed
+    field) are checked again for being an object.  With ``only_loaded`` the
+    lines that are not JSON objects are dropped before the fence.
     """
-    blank = is_blank(F.col("line"))
-    loaded = ~blank & is_json_object(F.col("line"))
-    marked = lines.withColumn("blank", blank).withColumn("loaded", loaded)
+    parsed = lines.withColumn("blank", is_blank(F.col("line"))).withColumn(
+        "_p", F.from_json("line", _PARSE_SCHEMA, _PARSE_OPTIONS))
+    flagged = F.col("_p").getField(CORRUPT).isNotNull()
+    loaded = (~F.col("blank") & F.col("_p").isNotNull()
+              & (~flagged | is_json_object(F.col("line"))))
+    marked = parsed.withColumn("loaded", loaded)
     if only_loaded:
         marked = marked.where("loaded")
-    return parse_once(marked.withColumn(
-        "_t", F.when(F.col("loaded"), F.from_json("line", TRIP_TEXT_SCHEMA))))
+    return parse_once(marked.withColumn("_t", F.when(F.col("loaded"), F.col("_p")))
+                      .drop("_p"))
 
 
 def _field(name: str) -> Column:
@@ -118,13 +128,15 @@ def trip_rows(lines: DataFrame, strict: bool = False, keep: list[str] | None = N
               ) -> DataFrame:
     """Loaded trip rows: one per line that is a JSON object, declared fields typed."""
     extra = [c for c in (keep or []) if c not in ("file_name", "line_number")]
-    classified = classify_lines(lines, only_loaded=True)
+    classified = classify_lines(lines.select("file_name", "line_number", "line", *extra),
+                                only_loaded=True)
     return classified.select("file_name", "line_number", *trip_values(strict), *extra)
 
 
 def raw_times(lines: DataFrame) -> DataFrame:
     """Loaded lines with their pickup and dropoff texts and converted values."""
-    classified = classify_lines(lines, only_loaded=True)
+    classified = classify_lines(lines.select("file_name", "line_number", "line"),
+                                only_loaded=True)
     return classified.select("file_name", "line_number",
                              _field(PICKUP).alias("pickup_text"),
                              _field(DROPOFF).alias("dropoff_text"),
@@ -158,14 +170,16 @@ def quarantine_reason() -> Column:
 
 
 def trip_quarantine(lines: DataFrame) -> DataFrame:
-    classified = classify_lines(lines).withColumn("reason", quarantine_reason())
+    classified = classify_lines(lines.select("file_name", "line_number", "line")).withColumn(
+        "reason", quarantine_reason())
     return (classified.where(F.col("reason").isNotNull())
             .select("file_name", "line_number", "reason", "line"))
 
 
 def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows that pass every check, quarantined lines with their reason)."""
-    classified = classify_lines(lines).withColumn("reason", quarantine_reason())
+    classified = classify_lines(lines.select("file_name", "line_number", "line")).withColumn(
+        "reason", quarantine_reason())
     good = classified.where(F.col("reason").isNull()).select(
         "file_name", "line_number", *trip_values())
     bad = classified.where(F.col("reason").isNotNull()).select(
@@ -195,7 +209,7 @@ def trip_dedup(lines: DataFrame) -> DataFrame:
 
 def trip_file_counts(lines: DataFrame) -> DataFrame:
     """Per landed file: lines, blank, malformed and loaded lines, failed times."""
-    classified = classify_lines(lines)
+    classified = classify_lines(lines.select("file_name", "file_modified", "line"))
     loaded = F.col("loaded")
     return classified.groupBy("file_name").agg(
         F.max("file_modified").alias("file_modified"),
