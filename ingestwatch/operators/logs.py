@@ -89,8 +89,14 @@ def log_export(logs: DataFrame, min_level: int = INFO) -> DataFrame:
 
 
 def write_log_export(rows: DataFrame, path: str) -> None:
-    """Append export rows, one folder per destination and day."""
-    rows.write.mode("append").partitionBy("destination", "date").parquet(path)
+    """Append export rows, one folder per destination and day.
+
+    The rebalance hint lets adaptive execution split a destination-day that
+    holds most records over several tasks and merge small ones, so file
+    sizes stay even.
+    """
+    (rows.hint("rebalance", "destination", "date")
+     .write.mode("append").partitionBy("destination", "date").parquet(path))
 
 
 def error_rate_by_logger(logs: DataFrame) -> DataFrame:

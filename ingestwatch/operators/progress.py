@@ -110,17 +110,44 @@ def run_totals(progress: DataFrame) -> DataFrame:
         "weighted_avg_value")
 
 
-def running_totals(progress: DataFrame) -> DataFrame:
-    """Each run's counters after every measured batch, in batch order."""
-    measured = with_metric(reduce_reports(progress)).where("has_metric")
-    upto = (Window.partitionBy("run_id").orderBy("batch_id")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return measured.select(
+#: Measured batches per block of the blocked running sums.
+RUNNING_BLOCK = 4096
+
+
+def running_totals(progress: DataFrame, block: int = RUNNING_BLOCK) -> DataFrame:
+    """Each run's counters after every measured batch, in batch order.
+
+    A running sum over one run would put all of that run's batches in one
+    task, so it is computed blocked: batches are cut into blocks of
+    ``block`` batch ids, each block's sums are aggregated, an offset per
+    block is the running sum over the run's earlier blocks (one row per
+    block), and the window inside a block adds its own rows.  No task holds
+    more than one block of a run, however long the run is.
+    """
+    measured = (with_metric(reduce_reports(progress)).where("has_metric")
+                .select("run_id", "batch_id", "cnt", "avg_value",
+                        F.floor(F.col("batch_id") / F.lit(block)).alias("_blk")))
+    sums = measured.groupBy("run_id", "_blk").agg(
+        F.sum("cnt").alias("_s_cnt"), F.sum("avg_value").alias("_s_avg"),
+        F.count("avg_value").alias("_n_avg"))
+    before = (Window.partitionBy("run_id").orderBy("_blk")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sums.select(
+        "run_id", "_blk",
+        F.coalesce(F.sum("_s_cnt").over(before), F.lit(0)).alias("_o_cnt"),
+        F.coalesce(F.sum("_s_avg").over(before), F.lit(0.0)).alias("_o_avg"),
+        F.coalesce(F.sum("_n_avg").over(before), F.lit(0)).alias("_o_n"))
+    within = (Window.partitionBy("run_id", "_blk").orderBy("batch_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = join_small(measured, offsets, ["run_id", "_blk"])
+    rows = F.col("_o_cnt") + F.coalesce(F.sum("cnt").over(within), F.lit(0))
+    means = F.col("_o_n") + F.count("avg_value").over(within)
+    total = F.col("_o_avg") + F.coalesce(F.sum("avg_value").over(within), F.lit(0.0))
+    return joined.select(
         "run_id", "batch_id",
-        F.coalesce(F.sum("cnt").over(upto), F.lit(0)).cast("bigint").alias("total_rows"),
-        F.count("avg_value").over(upto).alias("num_batches"),
-        F.coalesce(F.avg("avg_value").over(upto), F.lit(0.0)).alias("overall_avg_value"),
-    )
+        rows.cast("bigint").alias("total_rows"),
+        means.cast("bigint").alias("num_batches"),
+        F.when(means > 0, total / means).otherwise(F.lit(0.0)).alias("overall_avg_value"))
 
 
 def latest_reports(progress: DataFrame) -> DataFrame:

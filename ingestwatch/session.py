@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 #: Settings a job of this library expects.  Adaptive execution re-plans
 #: joins and coalesces shuffle partitions at run time and splits skewed
 #: join partitions; partial JSON results keep the good fields of a record
-#: whose other fields have the wrong type.
+#: whose other fields have the wrong type.  Streaming state (seen ids of
+#: the dedup jobs) lives in RocksDB, so it can outgrow executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +26,8 @@ DEFAULT_CONF = {
     "spark.sql.json.enablePartialResults": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -125,7 +125,8 @@ def append_new(records: DataFrame, path: str, id_col: str, partition_by: list[st
         touched = records.select(*partition_by).distinct()
         known = existing.join(touched, partition_by, "left_semi").select(id_col)
         fresh = records.join(known, id_col, "left_anti")
-    fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
+    (fresh.hint("rebalance", *partition_by)
+     .write.mode("append").partitionBy(*partition_by).parquet(path))
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -284,6 +284,11 @@ def observe_files(lines: DataFrame) -> DataFrame:
 # -- dedup and counts while streaming ---------------------------------------------------
 
 DEDUP_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
+_DEDUP_OUT = T.StructType([T.StructField("trip_id", T.LongType()),
+                           T.StructField("row", T.StringType())])
+_ARRIVAL = ["file_modified", "file_name", "line_number"]
+# Row text keeps timestamps to the microsecond.
+_ROW_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def _first_copy(key, batches, state):
@@ -292,13 +297,18 @@ def _first_copy(key, batches, state):
         for _ in batches:
             pass
         return
-    frames = [b for b in batches if len(b)]
-    if not frames:
+    best = None
+    for batch in batches:
+        if len(batch) == 0:
+            continue
+        if len(batch) > 1:
+            batch = batch.sort_values(_ARRIVAL, kind="stable").head(1)
+        if best is None or tuple(batch.iloc[0][_ARRIVAL]) < tuple(best.iloc[0][_ARRIVAL]):
+            best = batch
+    if best is None:
         return
-    rows = pd.concat(frames, ignore_index=True)
-    first = rows.sort_values(["file_modified", "file_name", "line_number"], kind="stable").head(1)
     state.update((True,))
-    yield first
+    yield best[["trip_id", "row"]]
 
 
 def dedup_stream(rows: DataFrame) -> DataFrame:
@@ -307,12 +317,19 @@ def dedup_stream(rows: DataFrame) -> DataFrame:
     The state is one flag per trip id, kept in the state store across
     micro-batches and restarts.  Within a micro-batch the earliest copy by
     (file_modified, file_name, line_number) wins, so the result equals the
-    batch dedup however files are grouped into micro-batches.
+    batch dedup however files are grouped into micro-batches.  Only the key,
+    the arrival order and the row as one JSON text cross into Python; the
+    row is rebuilt in the JVM afterwards.
     """
-    keyed = rows.where(F.col("trip_id").isNotNull())
-    return keyed.groupBy("trip_id").applyInPandasWithState(
-        _first_copy, outputStructType=keyed.schema, stateStructType=DEDUP_STATE,
+    schema = rows.drop("file_modified").schema
+    keyed = rows.where(F.col("trip_id").isNotNull()).select(
+        "trip_id", *_ARRIVAL,
+        F.to_json(F.struct(*[c for c in rows.columns if c != "file_modified"]), _ROW_JSON)
+        .alias("row"))
+    first = keyed.groupBy("trip_id").applyInPandasWithState(
+        _first_copy, outputStructType=_DEDUP_OUT, stateStructType=DEDUP_STATE,
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    return first.select(F.from_json("row", schema, _ROW_JSON).alias("r")).select("r.*")
 
 
 def dedup_stream_watermark(rows: DataFrame, delay: str = "2 days") -> DataFrame:

@@ -203,3 +203,12 @@ def test_custom_dimensions_parsing(spark):
     assert (out[1].avg_value, out[1].query_name, out[1].query_id) == (1.5, "a", "x")
     assert (out[2].avg_value, out[2].query_name, out[2].query_id) == (None, "b", None)
     assert out[6].query_name == "it's" and out[6].avg_value == 3.0
+
+
+def test_running_totals_blocked_equal_one_block(spark):
+    rows = [report(batch=b, cnt=b % 4, avg=(None if b % 4 == 0 else float(b)))
+            for b in range(23)] + [report(run="r2", batch=b, cnt=1, avg=2.0) for b in range(5)]
+    df = progress_df(spark, rows)
+    small = sorted(progress.running_totals(df, block=3).collect())
+    whole = sorted(progress.running_totals(df, block=1000).collect())
+    assert small == whole and len(small) == 28
