@@ -9,13 +9,28 @@ UTC day: each destination is its own set of partition folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ingestwatch.operators import logs
 from ingestwatch.streaming.capture import ProgressRecorder
 
 
-def routed_stream(records: DataFrame, min_level: int = logs.INFO) -> DataFrame:
-    return logs.export_rows(records.dropDuplicates(["record_id"]), min_level)
+#: Tasks that share one destination-day in a micro-batch: bounds the files a
+#: micro-batch writes per folder while spreading a busy day over tasks.
+SPREAD = 4
+
+
+def routed_stream(records: DataFrame, min_level: int = logs.INFO,
+                  spread: int = SPREAD) -> DataFrame:
+    """Deduplicated records in export layout, grouped by destination and day.
+
+    Rows of one destination-day go to at most ``spread`` tasks (chosen by a
+    hash of the record id), so each micro-batch writes few files per folder
+    even when one destination holds most records.
+    """
+    rows = logs.export_rows(records.dropDuplicates(["record_id"]), min_level)
+    salt = F.pmod(F.xxhash64("record_id"), F.lit(spread))
+    return rows.repartition("destination", "date", salt)
 
 
 def route_stream(records: DataFrame, target: str, checkpoint: str,
