@@ -330,3 +330,22 @@ def query_table_names(progress: DataFrame, suffix: str = TABLE_SUFFIX) -> DataFr
     names = progress.select("query_name").where(F.col("query_name").isNotNull()).distinct()
     return names.select("query_name",
                         sanitize_identifier(F.col("query_name"), suffix).alias("table_name"))
+
+
+#: A report captured more than this many seconds after its trigger is late.
+LATE_CAPTURE_SECONDS = 3600.0
+
+
+def capture_delay(progress: DataFrame, late_seconds: float = LATE_CAPTURE_SECONDS) -> DataFrame:
+    """Per query: how long after the trigger its reports were captured.
+
+    Every distinct capture counts (the delay of a repeated capture is its
+    own); the delay is received_at - timestamp in seconds.
+    """
+    captures = progress.dropDuplicates()
+    delay = (F.unix_micros("received_at") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
+    return captures.groupBy("query_id").agg(
+        F.count(F.lit(1)).alias("captures"),
+        F.avg(delay).alias("avg_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+        F.count(F.when(delay > F.lit(late_seconds), F.lit(1))).alias("late_captures"))

@@ -93,6 +93,10 @@ def format_timestamps(spark, base_dir):
     return progress.format_timestamps(_progress(spark, base_dir))
 
 
+def capture_delay(spark, base_dir):
+    return progress.capture_delay(_progress(spark, base_dir))
+
+
 def query_table_names(spark, base_dir, suffix: str = "_nytaxi"):
     return progress.query_table_names(_progress(spark, base_dir), suffix)
 

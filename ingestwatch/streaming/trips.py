@@ -19,7 +19,6 @@ import os
 import re
 from dataclasses import dataclass, field
 
-import pandas as pd
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
