@@ -30,10 +30,14 @@ def failure_decision(exception: Column) -> Column:
 
 
 def lifecycle_table(events: DataFrame) -> DataFrame:
-    """One row per run: start, end, failure text and status."""
+    """One row per run: start, end, failure text and status.
+
+    Only minimum, maximum and arg-max aggregates are used, which identical
+    repeated events do not change, so no separate dedup (and shuffle) runs.
+    """
     started = F.col("event") == "started"
     ended = F.col("event") == "terminated"
-    runs = events.dropDuplicates().groupBy("run_id").agg(
+    runs = events.groupBy("run_id").agg(
         F.max("query_id").alias("query_id"),
         F.max_by(F.when(started, F.col("query_name")),
                  F.when(started, F.col("timestamp"))).alias("query_name"),
@@ -145,8 +149,11 @@ def summary_log_records(summary: DataFrame) -> DataFrame:
 
 
 def query_inventory(progress: DataFrame, events: DataFrame) -> DataFrame:
-    """Every query seen: name, runs, first and last activity, batches, rows read."""
-    events = events.dropDuplicates()
+    """Every query seen: name, runs, first and last activity, batches, rows read.
+
+    Events feed only distinct counts, minima, maxima and arg-max, which
+    repeated events do not change, so they are not deduplicated first.
+    """
     reports = reduce_reports(progress)
     seen = (reports.select("query_id", "run_id", "timestamp")
             .unionByName(events.select("query_id", "run_id", "timestamp")))

@@ -240,10 +240,13 @@ def duplicate_captures(progress: DataFrame) -> DataFrame:
 
 
 def batch_id_reuse(progress: DataFrame) -> DataFrame:
-    """Batch ids of a query reported by two or more runs."""
-    reports = progress.dropDuplicates()
+    """Batch ids of a query reported by two or more runs.
+
+    Repeated captures collapse in the first aggregation (one row per run
+    and batch id), so no separate dedup runs.
+    """
     empty = (F.col("num_input_rows") == 0) & ~has_metric(F.col("observed_metrics"))
-    per_run = reports.groupBy("query_id", "batch_id", "run_id").agg(
+    per_run = progress.groupBy("query_id", "batch_id", "run_id").agg(
         F.max(empty).alias("_empty"))
     return (per_run.groupBy("query_id", "batch_id").agg(
                 F.count(F.lit(1)).alias("runs"),
