@@ -151,31 +151,34 @@ def summary_log_records(summary: DataFrame) -> DataFrame:
 def query_inventory(progress: DataFrame, events: DataFrame) -> DataFrame:
     """Every query seen: name, runs, first and last activity, batches, rows read.
 
+    Reduced reports and events are stacked and aggregated once per query.
     Events feed only distinct counts, minima, maxima and arg-max, which
     repeated events do not change, so they are not deduplicated first.
     """
-    reports = reduce_reports(progress)
-    seen = (reports.select("query_id", "run_id", "timestamp")
-            .unionByName(events.select("query_id", "run_id", "timestamp")))
-    activity = seen.groupBy("query_id").agg(
+    reports = reduce_reports(progress).select(
+        "query_id", "run_id", "timestamp", F.lit("report").alias("_kind"), "query_name",
+        F.struct("timestamp", "batch_id", "received_at").alias("_order"), "num_input_rows")
+    marks = events.select(
+        "query_id", "run_id", "timestamp", F.col("event").alias("_kind"), "query_name",
+        F.lit(None).cast(reports.schema["_order"].dataType).alias("_order"),
+        F.lit(None).cast("bigint").alias("num_input_rows"))
+    both = reports.unionByName(marks)
+    is_report = F.col("_kind") == "report"
+    is_start = F.col("_kind") == "started"
+    out = both.groupBy("query_id").agg(
+        F.max_by(F.when(is_start, F.col("query_name")), F.when(is_start, F.col("timestamp")))
+        .alias("_start_name"),
+        F.max_by(F.when(is_report, F.col("query_name")), F.when(is_report, F.col("_order")))
+        .alias("_report_name"),
         F.count_distinct("run_id").alias("runs"),
         F.min("timestamp").alias("first_seen"),
-        F.max("timestamp").alias("last_seen"))
-    start_names = (events.where(F.col("event") == "started").groupBy("query_id")
-                   .agg(F.max_by("query_name", "timestamp").alias("_start_name")))
-    report_stats = reports.groupBy("query_id").agg(
-        F.max_by("query_name", F.struct("timestamp", "batch_id", "received_at"))
-        .alias("_report_name"),
-        F.count(F.lit(1)).alias("batches"),
-        F.sum("num_input_rows").cast("bigint").alias("input_rows"))
-    out = (activity.join(start_names, "query_id", "left")
-           .join(report_stats, "query_id", "left"))
+        F.max("timestamp").alias("last_seen"),
+        F.count(F.when(is_report, F.lit(1))).alias("batches"),
+        F.coalesce(F.sum(F.when(is_report, F.col("num_input_rows"))), F.lit(0)).cast("bigint")
+        .alias("input_rows"))
     return out.select(
-        "query_id",
-        F.coalesce("_start_name", "_report_name").alias("query_name"),
-        "runs", "first_seen", "last_seen",
-        F.coalesce(F.col("batches"), F.lit(0)).cast("bigint").alias("batches"),
-        F.coalesce(F.col("input_rows"), F.lit(0)).cast("bigint").alias("input_rows"))
+        "query_id", F.coalesce("_start_name", "_report_name").alias("query_name"),
+        "runs", "first_seen", "last_seen", "batches", "input_rows")
 
 
 def restart_chains(progress: DataFrame, events: DataFrame) -> DataFrame:

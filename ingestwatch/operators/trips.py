@@ -270,19 +270,30 @@ def late_file_report(lines: DataFrame, hours: float = 24.0) -> DataFrame:
 
 
 def ingest_reconciliation(lines: DataFrame) -> DataFrame:
-    """Per UTC arrival day: files, lines, loaded, quarantined and new trip ids."""
+    """Per UTC arrival day: files, lines, loaded, quarantined and new trip ids.
+
+    Lines are parsed once and aggregated per (arrival day, trip id, file);
+    that narrow aggregate is checkpointed to the shared checkpoint folder,
+    and both the per-day counts and the first arrival of each trip id are
+    computed from it, so no line is parsed twice.
+    """
     classified = classify_lines(lines).withColumn("reason", quarantine_reason())
-    per_day = classified.groupBy(F.to_date("file_modified").alias("arrival_date")).agg(
+    trip_id = F.when(F.col("loaded"), _field("trip_id"))
+    grouped = classified.groupBy(
+        F.to_date("file_modified").alias("arrival_date"), trip_id.alias("trip_id"),
+        "file_name").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count(F.when(F.col("loaded"), F.lit(1))).alias("_loaded"),
+        F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("_quarantined"),
+        F.min(F.when(trip_id.isNotNull(), arrival_order())).alias("_first")).checkpoint()
+    per_day = grouped.groupBy("arrival_date").agg(
         F.count_distinct("file_name").alias("files"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("loaded"), F.lit(1))).alias("loaded_rows"),
-        F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("quarantined_lines"))
-    ids = (classified.where(F.col("loaded") & _field("trip_id").isNotNull())
-           .select(_field("trip_id").alias("trip_id"), "file_modified", "file_name",
-                   "line_number"))
-    firsts = ids.groupBy("trip_id").agg(F.min(arrival_order()).alias("first"))
-    new_ids = firsts.groupBy(F.to_date("first.file_modified").alias("arrival_date")).agg(
-        F.count(F.lit(1)).alias("new_trip_ids"))
+        F.sum("_lines").cast("bigint").alias("lines"),
+        F.sum("_loaded").cast("bigint").alias("loaded_rows"),
+        F.sum("_quarantined").cast("bigint").alias("quarantined_lines"))
+    firsts = (grouped.where(F.col("_first").isNotNull()).groupBy("trip_id")
+              .agg(F.min_by("arrival_date", "_first").alias("arrival_date")))
+    new_ids = firsts.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("new_trip_ids"))
     return per_day.join(new_ids, "arrival_date", "left").select(
         "arrival_date", "files", "lines", "loaded_rows", "quarantined_lines",
         F.coalesce(F.col("new_trip_ids"), F.lit(0)).alias("new_trip_ids"))
@@ -307,28 +318,36 @@ def _kind(value: Column) -> Column:
             .otherwise(F.lit("other")))
 
 
+def _entry(key: Column, value: Column) -> Column:
+    return F.struct(key.alias("key"), value.alias("value"))
+
+
+def _leaf_entries(entries: Column, depth: int) -> Column:
+    """All leaf (path, value) pairs under ``entries``, nested objects opened ``depth`` deep."""
+    leaves = F.filter(entries, lambda e: _kind(e["value"]) != "obj")
+    if depth == 0:
+        return leaves
+    objects = F.filter(entries, lambda e: _kind(e["value"]) == "obj")
+    children = F.flatten(F.transform(objects, lambda e: F.transform(
+        F.map_entries(F.try_variant_get(e["value"], "$", "map<string,variant>")),
+        lambda c: _entry(F.concat_ws(".", e["key"], c["key"]), c["value"]))))
+    return F.concat(leaves, _leaf_entries(children, depth - 1))
+
+
 def leaf_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
     """One row per leaf field of every JSON-object line: ``keep`` columns, field, kind.
 
     Nested objects count as their leaf fields, named by dotted path; a key
-    with a null value still counts as present.
+    with a null value still counts as present.  Each line is parsed once
+    and all of its leaves come out of one explode.
     """
     objects = (lines.where(~is_blank(F.col("line")) & is_json_object(F.col("line")))
                .select(*keep, F.from_json("line", "map<string,variant>").alias("_m")))
-    level = objects.select(*keep, F.explode("_m").alias("field", "_v"))
-    leaves = []
-    for _ in range(MAX_NESTING):
-        level = level.withColumn("kind", _kind(F.col("_v")))
-        leaves.append(level.where(F.col("kind") != "obj").select(*keep, "field", "kind"))
-        nested = level.where(F.col("kind") == "obj").select(
-            *keep, "field", F.try_variant_get("_v", "$", "map<string,variant>").alias("_m"))
-        level = nested.select(*keep, F.col("field").alias("_parent"),
-                              F.explode("_m").alias("_k", "_v")).select(
-            *keep, F.concat_ws(".", "_parent", "_k").alias("field"), "_v")
-    out = leaves[0]
-    for extra in leaves[1:]:
-        out = out.unionByName(extra)
-    return out
+    entries = F.transform(F.map_entries("_m"), lambda e: _entry(e["key"], e["value"]))
+    leaves = objects.select(*keep, F.explode(_leaf_entries(entries, MAX_NESTING - 1))
+                            .alias("_leaf"))
+    return leaves.select(*keep, F.col("_leaf.key").alias("field"),
+                         _kind(F.col("_leaf.value")).alias("kind"))
 
 
 def data_type_of(kinds: Column) -> Column:
