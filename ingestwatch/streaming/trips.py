@@ -23,9 +23,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ingestwatch.functions.shipping import ship_by_value
 from ingestwatch.functions.time import parse_trip_time
 from ingestwatch.operators import trips
 from ingestwatch.operators.lifecycle import NEW_FIELD_MARKER, USER_RAISED_MARKER
@@ -33,8 +31,6 @@ from ingestwatch.sources import status
 from ingestwatch.streaming.capture import ProgressRecorder, observed_batches
 from ingestwatch.streaming.sources import landed_lines
 
-ship_by_value(__name__)
-
 METRIC = "metric"
 _NEW_FIELDS = re.compile(NEW_FIELD_MARKER + r": new fields \[([^\]]*)\]")
 
@@ -282,53 +278,33 @@ def observe_files(lines: DataFrame) -> DataFrame:
 
 # -- dedup and counts while streaming ---------------------------------------------------
 
-DEDUP_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-_DEDUP_OUT = T.StructType([T.StructField("trip_id", T.LongType()),
-                           T.StructField("row", T.StringType())])
-_ARRIVAL = ["file_modified", "file_name", "line_number"]
-# Row text keeps timestamps to the microsecond.
-_ROW_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-
-def _first_copy(key, batches, state):
-    """Emit the first-arriving copy of a trip id the first time it is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for batch in batches:
-        if len(batch) == 0:
-            continue
-        if len(batch) > 1:
-            batch = batch.sort_values(_ARRIVAL, kind="stable").head(1)
-        if best is None or tuple(batch.iloc[0][_ARRIVAL]) < tuple(best.iloc[0][_ARRIVAL]):
-            best = batch
-    if best is None:
-        return
-    state.update((True,))
-    yield best[["trip_id", "row"]]
+def dedup_stream(rows: DataFrame) -> DataFrame:
+    """Streaming trip_id dedup keeping, for each id, the first copy to arrive.
+
+    Two stateful steps, both in the JVM:
 
+    1. Rows are stamped with their micro-batch's time (``current_timestamp``
+       is fixed per micro-batch and recorded in the offset log, so a rerun of
+       a batch gets the same stamp) under a zero-delay watermark.  An
+       append-mode aggregation per (trip_id, stamp) keeps the earliest copy
+       by (file_modified, file_name, line_number); each batch's groups are
+       emitted once the watermark passes them, one batch later, so a
+       micro-batch never emits two candidates for one trip id.
+    2. A global ``dropDuplicates`` on trip_id keeps the first candidate ever
+       emitted and drops every later one, across micro-batches and restarts.
 
-def dedup_stream(rows: DataFrame) -> DataFrame:
-    """Stateful trip_id dedup keeping, for each id, the first copy to arrive.
-
-    The state is one flag per trip id, kept in the state store across
-    micro-batches and restarts.  Within a micro-batch the earliest copy by
-    (file_modified, file_name, line_number) wins, so the result equals the
-    batch dedup however files are grouped into micro-batches.  Only the key,
-    the arrival order and the row as one JSON text cross into Python; the
-    row is rebuilt in the JVM afterwards.
+    The result equals the batch dedup however files fall into micro-batches.
     """
-    schema = rows.drop("file_modified").schema
-    keyed = rows.where(F.col("trip_id").isNotNull()).select(
-        "trip_id", *_ARRIVAL,
-        F.to_json(F.struct(*[c for c in rows.columns if c != "file_modified"]), _ROW_JSON)
-        .alias("row"))
-    first = keyed.groupBy("trip_id").applyInPandasWithState(
-        _first_copy, outputStructType=_DEDUP_OUT, stateStructType=DEDUP_STATE,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    return first.select(F.from_json("row", schema, _ROW_JSON).alias("r")).select("r.*")
+    others = [c for c in rows.columns if c not in ("trip_id", "file_modified")]
+    stamped = (rows.where(F.col("trip_id").isNotNull())
+               .withColumn("_batch", F.current_timestamp())
+               .withWatermark("_batch", "0 seconds"))
+    candidates = stamped.groupBy("trip_id", "_batch").agg(
+        F.min_by(F.struct(*others), F.struct("file_modified", "file_name", "line_number"))
+        .alias("_r"))
+    firsts = candidates.dropDuplicates(["trip_id"])
+    return firsts.select("trip_id", "_r.*").select(
+        *[c for c in rows.columns if c != "file_modified"])
 
 
 def dedup_stream_watermark(rows: DataFrame, delay: str = "2 days") -> DataFrame:
