@@ -319,35 +319,37 @@ def _kind(value: Column) -> Column:
 
 
 def _entry(key: Column, value: Column) -> Column:
-    return F.struct(key.alias("key"), value.alias("value"))
+    """A (key, value, kind) entry; the kind is worked out once per value."""
+    return F.struct(key.alias("key"), value.alias("value"), _kind(value).alias("kind"))
 
 
-def _leaf_entries(entries: Column, depth: int) -> Column:
-    """All leaf (path, value) pairs under ``entries``, nested objects opened ``depth`` deep."""
-    leaves = F.filter(entries, lambda e: _kind(e["value"]) != "obj")
-    if depth == 0:
-        return leaves
-    objects = F.filter(entries, lambda e: _kind(e["value"]) == "obj")
-    children = F.flatten(F.transform(objects, lambda e: F.transform(
+def _children(entries: Column) -> Column:
+    """The entries one level below the object entries of ``entries``."""
+    objects = F.filter(entries, lambda e: e["kind"] == "obj")
+    return F.flatten(F.transform(objects, lambda e: F.transform(
         F.map_entries(F.try_variant_get(e["value"], "$", "map<string,variant>")),
         lambda c: _entry(F.concat_ws(".", e["key"], c["key"]), c["value"]))))
-    return F.concat(leaves, _leaf_entries(children, depth - 1))
 
 
 def leaf_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
     """One row per leaf field of every JSON-object line: ``keep`` columns, field, kind.
 
     Nested objects count as their leaf fields, named by dotted path; a key
-    with a null value still counts as present.  Each line is parsed once
-    and all of its leaves come out of one explode.
+    with a null value still counts as present.  Each line is parsed once;
+    every nesting level is its own column, computed once from the level
+    above, and all leaves come out of one explode.
     """
     objects = (lines.where(~is_blank(F.col("line")) & is_json_object(F.col("line")))
                .select(*keep, F.from_json("line", "map<string,variant>").alias("_m")))
-    entries = F.transform(F.map_entries("_m"), lambda e: _entry(e["key"], e["value"]))
-    leaves = objects.select(*keep, F.explode(_leaf_entries(entries, MAX_NESTING - 1))
-                            .alias("_leaf"))
-    return leaves.select(*keep, F.col("_leaf.key").alias("field"),
-                         _kind(F.col("_leaf.value")).alias("kind"))
+    levels = objects.select(*keep, F.transform(
+        F.map_entries("_m"), lambda e: _entry(e["key"], e["value"])).alias("_l0"))
+    for depth in range(1, MAX_NESTING):
+        levels = levels.withColumn(f"_l{depth}", _children(F.col(f"_l{depth - 1}")))
+    leaves = F.concat(*[F.filter(f"_l{d}", lambda e: e["kind"] != "obj")
+                        for d in range(MAX_NESTING)])
+    exploded = levels.select(*keep, F.explode(leaves).alias("_leaf"))
+    return exploded.select(*keep, F.col("_leaf.key").alias("field"),
+                           F.col("_leaf.kind").alias("kind"))
 
 
 def data_type_of(kinds: Column) -> Column:
