@@ -14,12 +14,12 @@ read as null in the new columns (Parquet schema merging).
 
 from __future__ import annotations
 
-import json
-import os
 import re
+import time
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,27 +37,32 @@ _NEW_FIELDS = re.compile(NEW_FIELD_MARKER + r": new fields \[([^\]]*)\]")
 
 # -- stored schema ---------------------------------------------------------------
 
-def stored_fields(schema_dir: str) -> tuple[int, list[str]]:
-    """(version, declared top-level fields) of the latest stored schema; (0, []) if none."""
-    local = schema_dir.removeprefix("file:")
-    if not os.path.isdir(local):
+#: Layout of the stored-schema table: one row per version.
+SCHEMA_VERSIONS = "version int, fields array<string>, schema string"
+
+
+def stored_fields(spark: SparkSession, schema_dir: str) -> tuple[int, list[str]]:
+    """(version, declared top-level fields) of the latest stored schema; (0, []) if none.
+
+    The versions are a small append-only JSON table read through Spark, so
+    the folder can live on any file system the cluster reaches.
+    """
+    try:
+        versions = spark.read.schema(SCHEMA_VERSIONS).json(schema_dir)
+        latest = versions.agg(F.max_by(F.struct("version", "fields"), "version")).first()[0]
+    except AnalysisException:
         return 0, []
-    versions = sorted(int(m.group(1)) for name in os.listdir(local)
-                      if (m := re.fullmatch(r"v(\d+)\.json", name)))
-    if not versions:
+    if latest is None:
         return 0, []
-    with open(os.path.join(local, f"v{versions[-1]}.json")) as fh:
-        return versions[-1], json.load(fh)["fields"]
+    return int(latest["version"]), list(latest["fields"])
 
 
-def store_fields(schema_dir: str, version: int, fields: list[str]) -> None:
-    """Write schema version ``version`` (declared field order is kept)."""
-    local = schema_dir.removeprefix("file:")
-    os.makedirs(local, exist_ok=True)
+def store_fields(spark: SparkSession, schema_dir: str, version: int, fields: list[str]) -> None:
+    """Append schema version ``version`` (declared field order is kept)."""
     ordered = [f for f in trips.TRIP_FIELD_NAMES if f in set(fields)]
     schema = T.StructType([T.StructField(n, t) for n, t in trips.TRIP_FIELDS if n in ordered])
-    with open(os.path.join(local, f"v{version}.json"), "w") as fh:
-        json.dump({"version": version, "fields": ordered, "schema": schema.jsonValue()}, fh)
+    row = spark.createDataFrame([(version, ordered, schema.json())], SCHEMA_VERSIONS)
+    row.coalesce(1).write.mode("append").json(schema_dir)
 
 
 # -- parsing a stream of lines -----------------------------------------------------
@@ -161,11 +166,11 @@ class TripIngest:
 
     def run(self, spark: SparkSession, initial_fields: list[str] | None = None) -> IngestResult:
         """Load every landed file not yet loaded, restarting on new fields."""
-        version, known = stored_fields(self.schema_dir)
+        version, known = stored_fields(spark, self.schema_dir)
         if version == 0:
             known = list(initial_fields if initial_fields is not None else trips.BASE_FIELDS)
             version = 1
-            store_fields(self.schema_dir, version, known)
+            store_fields(spark, self.schema_dir, version, known)
         result = IngestResult(schema_version=version, fields=known)
         while True:
             query = self.start(spark, known)
@@ -178,7 +183,7 @@ class TripIngest:
                         and result.restarts < self.max_restarts):
                     known = [f for f in trips.TRIP_FIELD_NAMES if f in set(known) | set(added)]
                     version += 1
-                    store_fields(self.schema_dir, version, known)
+                    store_fields(spark, self.schema_dir, version, known)
                     result.restarts += 1
                     result.schema_version, result.fields = version, known
                     self._log(spark, "info", f"new fields {added}; restarting with schema "
@@ -215,48 +220,45 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
     return df.select(*cols)
 
 
+GENERATIONS = "seq long, generation string"
+
+
 def full_refresh(spark: SparkSession, root: str, landing: str, table_name: str | None = None,
                  **options) -> tuple[TripIngest, IngestResult]:
     """Drop the trip target and reload every landed file from an empty state.
 
     The named table is dropped from the catalog.  Output, checkpoint and
     stored schema are replaced together: the reload runs in a fresh
-    generation folder under ``root`` holding all three, and the ``CURRENT``
-    pointer moves to it only after the reload succeeded.  A new checkpoint
-    therefore never meets old output.  Earlier generations are left for
-    the retention policy of the shared folder; nothing is deleted here.
+    generation folder under ``root`` holding all three, and the generation
+    log under ``root`` names it current only after the reload succeeded.
+    A new checkpoint therefore never meets old output.  Earlier generations
+    are left for the retention policy of the shared folder; nothing is
+    deleted here.
     """
     if table_name:
         spark.sql(f"DROP TABLE IF EXISTS `{table_name}`")
-    generation = _next_generation(root)
+    seq = time.time_ns() // 1000
+    generation = f"{root.rstrip('/')}/gen-{seq}-{uuid.uuid4().hex[:8]}"
     fresh = TripIngest(landing=landing, target=f"{generation}/target",
                        checkpoint=f"{generation}/checkpoint",
                        schema_dir=f"{generation}/schema", **options)
     result = fresh.run(spark)
-    with open(os.path.join(root.removeprefix("file:"), "CURRENT"), "w") as fh:
-        fh.write(os.path.basename(generation))
+    (spark.createDataFrame([(seq, generation)], GENERATIONS).coalesce(1)
+     .write.mode("append").json(f"{root.rstrip('/')}/_generations"))
     return fresh, result
 
 
-def current_generation(root: str) -> TripIngest | None:
-    """The trip ingest locations the ``CURRENT`` pointer names, if any."""
-    pointer = os.path.join(root.removeprefix("file:"), "CURRENT")
-    if not os.path.exists(pointer):
+def current_generation(spark: SparkSession, root: str) -> TripIngest | None:
+    """The trip ingest locations of the latest completed generation, if any."""
+    try:
+        log = spark.read.schema(GENERATIONS).json(f"{root.rstrip('/')}/_generations")
+        latest = log.agg(F.max_by("generation", "seq")).first()[0]
+    except AnalysisException:
         return None
-    with open(pointer) as fh:
-        generation = os.path.join(root, fh.read().strip())
-    return TripIngest(landing="", target=f"{generation}/target",
-                      checkpoint=f"{generation}/checkpoint", schema_dir=f"{generation}/schema")
-
-
-def _next_generation(root: str) -> str:
-    local_root = root.removeprefix("file:")
-    os.makedirs(local_root, exist_ok=True)
-    taken = [int(m.group(1)) for n in os.listdir(local_root)
-             if (m := re.fullmatch(r"gen-(\d+)", n))]
-    path = os.path.join(local_root, f"gen-{max(taken, default=0) + 1:04d}")
-    os.makedirs(path)
-    return path
+    if latest is None:
+        return None
+    return TripIngest(landing="", target=f"{latest}/target",
+                      checkpoint=f"{latest}/checkpoint", schema_dir=f"{latest}/schema")
 
 
 # -- measured micro-batches ------------------------------------------------------------
@@ -375,7 +377,7 @@ def run_hourly_counts(spark: SparkSession, landing: str, checkpoint: str,
     The aggregate is emitted in complete mode to an in-memory table: it
     holds one row per pickup hour.
     """
-    name = query_name or f"trip_hourly_{os.urandom(4).hex()}"
+    name = query_name or f"trip_hourly_{uuid.uuid4().hex[:8]}"
     rows = parse_lines(landed_lines(spark, landing, files_per_batch), guard=False)
     query = (hourly_counts_stream(rows).writeStream.format("memory").queryName(name)
              .option("checkpointLocation", checkpoint).outputMode("complete")
