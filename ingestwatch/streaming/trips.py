@@ -14,6 +14,7 @@ read as null in the new columns (Parquet schema merging).
 
 from __future__ import annotations
 
+import json
 import re
 import time
 import uuid
@@ -65,6 +66,44 @@ def store_fields(spark: SparkSession, schema_dir: str, version: int, fields: lis
     row.coalesce(1).write.mode("append").json(schema_dir)
 
 
+#: Layout of an inferred-schema table: one row per version.
+INFERRED_VERSIONS = "version int, fields array<struct<field:string,data_type:string>>, schema string"
+MAX_SCHEMA_FIELDS = 10_000
+
+
+def store_inferred_schema(spark: SparkSession, inferred: DataFrame, schema_dir: str) -> int:
+    """Store an inferred (field, data_type) table as the next schema version.
+
+    The schema has one row per field, so it is bounded by the schema's width
+    (checked) and brought to the driver to build the ``StructType``.
+    Returns the version written; a later run reads the latest version.
+    """
+    rows = inferred.orderBy("field").limit(MAX_SCHEMA_FIELDS + 1).collect()
+    if len(rows) > MAX_SCHEMA_FIELDS:
+        raise ValueError("inferred schema has more fields than a table can hold")
+    fields = [(r.field, r.data_type) for r in rows]
+    try:
+        previous = spark.read.schema(INFERRED_VERSIONS).json(schema_dir).agg(
+            F.max("version")).first()[0] or 0
+    except AnalysisException:
+        previous = 0
+    version = previous + 1
+    struct = trips.schema_from_fields(fields)
+    (spark.createDataFrame([(version, fields, struct.json())], INFERRED_VERSIONS).coalesce(1)
+     .write.mode("append").json(schema_dir))
+    return version
+
+
+def latest_inferred_schema(spark: SparkSession, schema_dir: str) -> T.StructType | None:
+    """The latest stored inferred schema, or None when none was stored."""
+    try:
+        latest = spark.read.schema(INFERRED_VERSIONS).json(schema_dir).agg(
+            F.max_by("schema", "version")).first()[0]
+    except AnalysisException:
+        return None
+    return None if latest is None else T.StructType.fromJson(json.loads(latest))
+
+
 # -- parsing a stream of lines -----------------------------------------------------
 
 def new_field_guard(line: Column, known: list[str]) -> Column:

@@ -281,3 +281,48 @@ def test_conform_turns_wrong_types_into_failed_casts(spark):
     assert out[1].TimeGenerated is None and out[1].LastinputRowsPerSecond == -3
     assert out[1].failed_casts == ["TimeGenerated", "LastRecordsCount"]
     assert out[3].LastRecordsCount is None and out[3].failed_casts == ["LastRecordsCount"]
+
+
+def test_checked_load_splits_clean_and_quarantined_lines(spark, sf001, scratch):
+    lines = spark.read.parquet(f"{sf001}/trip_lines.parquet")
+    target, quarantine = os.path.join(scratch, "target"), os.path.join(scratch, "quarantine")
+    loads.load_checked_trips(spark, lines, target, quarantine)
+    kept, held = spark.read.parquet(target), spark.read.parquet(quarantine)
+    assert kept.count() + held.count() == lines.count()
+    assert held.count() == trips.trip_quarantine(lines).count()
+    assert kept.where("tpep_pickup_datetime IS NULL OR fare_amount < 0").count() == 0
+
+
+def test_audit_uploads_land_by_date(spark, sf001, scratch):
+    path = os.path.join(scratch, "audit")
+    calls = spark.read.parquet(f"{sf001}/metric_uploads.parquet")
+    columns = spark.read.parquet(f"{sf001}/stream_columns.parquet")
+    uploads.load_audit_uploads(calls, columns, path)
+    table = spark.read.parquet(path)
+    assert table.count() == uploads.audit_upload_conform(calls, columns).count()
+    assert table.where("date IS NOT NULL").count() > 0
+
+
+def test_inferred_schema_is_stored_with_versions(spark, sf001, scratch):
+    from ingestwatch.streaming import trips as trip_streams
+
+    folder = os.path.join(scratch, "schema")
+    inferred = trip_jobs.trip_schema_inference(spark, sf001)
+    assert trip_streams.latest_inferred_schema(spark, folder) is None
+    assert trip_streams.store_inferred_schema(spark, inferred, folder) == 1
+    assert trip_streams.store_inferred_schema(spark, inferred, folder) == 2
+    schema = trip_streams.latest_inferred_schema(spark, folder)
+    assert schema["trip_id"].dataType.simpleString() == "bigint"
+    assert schema["device"].dataType.simpleString() == "struct<firmware:string,meter_id:string>"
+
+
+def test_telemetry_tables_are_written(spark, sf001, scratch):
+    from ingestwatch.streaming.capture import write_telemetry_tables
+
+    progress = spark.read.parquet(f"{sf001}/query_progress.parquet")
+    events = spark.read.parquet(f"{sf001}/query_events.parquet")
+    write_telemetry_tables(progress, events, scratch)
+    assert spark.read.parquet(f"{scratch}/progress").count() == progress.select(
+        "run_id", "batch_id").distinct().count()
+    assert spark.read.parquet(f"{scratch}/lifecycle").count() == events.select(
+        "run_id").distinct().count()
