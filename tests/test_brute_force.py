@@ -326,3 +326,15 @@ def test_telemetry_tables_are_written(spark, sf001, scratch):
         "run_id", "batch_id").distinct().count()
     assert spark.read.parquet(f"{scratch}/lifecycle").count() == events.select(
         "run_id").distinct().count()
+
+
+def test_log_export_is_written_by_destination_and_day(spark, sf001, scratch):
+    records = spark.read.parquet(f"{sf001}/log_records.parquet")
+    rows = logs.log_export(records)
+    path = os.path.join(scratch, "export")
+    logs.write_log_export(rows, path)
+    folders = {d for d in os.listdir(path) if d.startswith("destination=")}
+    assert folders == {f"destination={r.destination}"
+                       for r in rows.select("destination").distinct().collect()}
+    back = spark.read.parquet(path).select(*logs.EXPORT_COLUMNS)
+    assert back.count() == rows.count() == rows.select("record_id").distinct().count()
