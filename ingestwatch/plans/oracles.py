@@ -20,9 +20,8 @@ def _fragments() -> dict[str, str]:
     return {p.stem[1:]: p.read_text().strip() for p in SQL_DIR.glob("_*.sql")}
 
 
-def load(name: str) -> str:
-    """The reference statement of job ``name`` with shared fragments filled in."""
-    text = (SQL_DIR / f"{name}.sql").read_text()
+def fill(text: str) -> str:
+    """Insert the statements of ``{query:NAME}`` and the shared fragments into ``text``."""
     for other in re.findall(r"\{query:(\w+)\}", text):
         text = text.replace("{query:" + other + "}", load(other))
     for key, fragment in _fragments().items():
@@ -31,6 +30,11 @@ def load(name: str) -> str:
     return text
 
 
+def load(name: str) -> str:
+    """The reference statement of job ``name`` with shared fragments filled in."""
+    return fill((SQL_DIR / f"{name}.sql").read_text())
+
+
 def all_oracles() -> dict[str, str]:
     return {p.stem: load(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))
             if not p.stem.startswith("_")}
