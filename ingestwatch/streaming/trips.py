@@ -312,8 +312,8 @@ def batch_observations(recorder: ProgressRecorder, files: dict[int, int] | None
 
 
 def observe_files(lines: DataFrame) -> DataFrame:
-    """Count the files of a micro-batch (every landed file has a line 1)."""
-    return lines.observe("files", F.count(F.when(F.col("line_number") == 1, F.lit(1)))
+    """Count the distinct files of each micro-batch (at most its files per trigger)."""
+    return lines.observe("files", F.size(F.collect_set("file_name")).cast("bigint")
                          .alias("cnt"))
 
 
