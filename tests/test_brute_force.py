@@ -338,3 +338,16 @@ def test_log_export_is_written_by_destination_and_day(spark, sf001, scratch):
                        for r in rows.select("destination").distinct().collect()}
     back = spark.read.parquet(path).select(*logs.EXPORT_COLUMNS)
     assert back.count() == rows.count() == rows.select("record_id").distinct().count()
+
+
+def test_log_store_delivery_sends_every_exported_record(spark, sf001, scratch):
+    from ingestwatch.plans import telemetry
+
+    store = os.path.join(scratch, "store")
+    statuses = telemetry.log_store_delivery(spark, sf001, store=store, batch_rows=250)
+    exported = telemetry.log_export(spark, sf001).count()
+    rows = statuses.collect()
+    assert sum(r.records for r in rows) == exported
+    assert {r.status for r in rows} == {"sent"} and max(r.records for r in rows) <= 250
+    stored = sum(1 for d, _, fs in os.walk(store) for f in fs for _ in open(os.path.join(d, f)))
+    assert stored == exported
