@@ -1,0 +1 @@
+"""Column expressions: time rules, identifiers, severity levels and casts."""

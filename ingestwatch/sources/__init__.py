@@ -1,0 +1 @@
+"""Table and JSON readers, sinks and status records."""

@@ -24,8 +24,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table of the telemetry folder ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def table_schema(spark: SparkSession, base_dir: str, name: str):
-    """The stored schema of a table, for declaring a stream over its files."""
-    return read_table(spark, base_dir, name).schema

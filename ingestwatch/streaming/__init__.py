@@ -1,0 +1 @@
+"""Stream sources, streaming jobs and telemetry capture."""
