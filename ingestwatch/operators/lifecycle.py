@@ -234,15 +234,20 @@ def run_error_counts(logs: DataFrame, events: DataFrame) -> DataFrame:
     run's start and end (no end while running).  The run table has one row
     per run and is broadcast after a size check; the log table is never
     shuffled by query, so a query that writes most records costs no skew.
+    Repeated deliveries collapse per (run, record) after the join.
     """
     runs = lifecycle_table(events).where(F.col("started_at").isNotNull()).select(
         "run_id", F.col("query_id").alias("_qid"), "started_at", "terminated_at")
-    records = logs.dropDuplicates(["record_id"]).where(F.col("query_id").isNotNull()).select(
-        "query_id", "timestamp", "level_no", F.col("exception.type").alias("_etype"))
+    records = logs.where(F.col("query_id").isNotNull()).select(
+        "record_id", "query_id", "timestamp", "level_no",
+        F.col("exception.type").alias("_etype"))
     cond = ((F.col("query_id") == F.col("_qid"))
             & (F.col("timestamp") >= F.col("started_at"))
             & (F.col("terminated_at").isNull() | (F.col("timestamp") <= F.col("terminated_at"))))
-    matched = join_small(records, runs, cond, "inner")
+    # Copies of a record are identical, so collapsing matched (run, record) pairs
+    # after the broadcast join equals deduplicating first, and only records that
+    # belong to a run are shuffled.
+    matched = join_small(records, runs, cond, "inner").dropDuplicates(["run_id", "record_id"])
     counts = matched.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("level_no") >= 40, F.lit(1))).alias("errors"),
