@@ -3,7 +3,8 @@
 ``log_records`` is the exported application log.  Records are delivered at
 least once, so a record id may appear more than once (always as identical
 copies); every job except the plain severity filter first keeps one row
-per record id.  Routing sends each record to exactly one destination: its
+per record id.  Copies are identical, so a filter may run before the dedup (and then
+reaches the scan).  Routing sends each record to exactly one destination: its
 custom audit stream when it names one, 'exceptions' when it carries an
 exception with a type, else 'traces'.  Asking for exception info without
 an exception does not make a record an exception.
@@ -85,7 +86,13 @@ def export_rows(records: DataFrame, min_level: int = INFO) -> DataFrame:
 
 
 def log_export(logs: DataFrame, min_level: int = INFO) -> DataFrame:
-    return export_rows(dedup_records(logs), min_level)
+    """Records at ``min_level`` and above, once each, in export layout.
+
+    Copies of a record are identical, so the level filter runs before the
+    dedup: it reaches the Parquet scan and only kept records are shuffled.
+    """
+    kept = logs.where(F.col("level_no") >= F.lit(min_level))
+    return export_rows(dedup_records(kept), min_level)
 
 
 def write_log_export(rows: DataFrame, path: str) -> None:
@@ -115,7 +122,7 @@ def exception_top_types(logs: DataFrame, k: int = 5) -> DataFrame:
     Counts are aggregated per (day, type) first, so the ranking window only
     sees one row per type and day.
     """
-    records = dedup_records(logs).where(is_exception(F.col("exception")))
+    records = dedup_records(logs.where(is_exception(F.col("exception"))))
     counts = records.groupBy(F.to_date("timestamp").alias("date"),
                              F.col("exception.type").alias("exception_type")).agg(
         F.count(F.lit(1)).alias("records"))
@@ -158,7 +165,7 @@ def top_frame(stack: Column) -> Column:
 
 def exception_signatures(logs: DataFrame) -> DataFrame:
     """Exceptions grouped by type and top frame, with spread and sightings."""
-    records = dedup_records(logs).where(is_exception(F.col("exception")))
+    records = dedup_records(logs.where(is_exception(F.col("exception"))))
     return records.groupBy(F.col("exception.type").alias("exception_type"),
                            top_frame(F.col("exception.stack")).alias("top_frame")).agg(
         F.count(F.lit(1)).alias("records"),
@@ -216,7 +223,7 @@ def parse_custom_dimensions(messages: pd.Series) -> pd.DataFrame:
 
 def custom_dimension_records(logs: DataFrame) -> DataFrame:
     """Metric values recovered from messages that print a custom_dimensions mapping."""
-    candidates = dedup_records(logs).where(F.col("message").rlike(CUSTOM_DIMENSIONS_SHAPE))
+    candidates = dedup_records(logs.where(F.col("message").rlike(CUSTOM_DIMENSIONS_SHAPE)))
     parsed = candidates.select("record_id", "logger_name",
                                parse_custom_dimensions(F.col("message")).alias("d"))
     return parsed.where(F.col("d.ok")).select(
