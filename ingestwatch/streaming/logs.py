@@ -24,11 +24,14 @@ def routed_stream(records: DataFrame, min_level: int = logs.INFO,
                   spread: int = SPREAD) -> DataFrame:
     """Deduplicated records in export layout, grouped by destination and day.
 
-    Rows of one destination-day go to at most ``spread`` tasks (chosen by a
+    The level filter runs before the dedup, so only ids of kept records
+    enter the state store.  Rows of one destination-day go to at most
+    ``spread`` tasks (chosen by a
     hash of the record id), so each micro-batch writes few files per folder
     even when one destination holds most records.
     """
-    rows = logs.export_rows(records.dropDuplicates(["record_id"]), min_level)
+    kept = records.where(F.col("level_no") >= F.lit(min_level))
+    rows = logs.export_rows(kept.dropDuplicates(["record_id"]), min_level)
     salt = F.pmod(F.xxhash64("record_id"), F.lit(spread))
     return rows.repartition("destination", "date", salt)
 
