@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from ingestwatch.session import checkpoint_root
 from ingestwatch.sources.tables import read_table
@@ -45,7 +47,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, held_out_shar
     return texts.join(F.broadcast(chosen), "doc_id")
 
 
-def map_texts(df: DataFrame, make: Callable[[], Callable], schema: str) -> DataFrame:
+def map_texts(df: DataFrame, make: Callable[[], Callable], schema: str | StructType) -> DataFrame:
     """Apply a per-batch function to ``df``; ``make()`` runs once a task and returns the function.
 
     The function takes a pandas frame of at most a few hundred rows and
@@ -58,3 +60,34 @@ def map_texts(df: DataFrame, make: Callable[[], Callable], schema: str) -> DataF
                 yield work(batch.iloc[at:at + 512])
 
     return df.mapInPandas(run, schema)
+
+
+def boxed(docs: DataFrame) -> DataFrame:
+    """(row, doc_id, text): all columns in ``row``, so that names added later can't clash with them."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+
+def only_rows(rows: DataFrame, chosen: DataFrame, on: list[str]) -> DataFrame:
+    """The unboxed row of ``rows`` for each row of ``chosen`` with the same doc_id and ``on`` columns.
+
+    A null doc_id matches a null one; repeated rows count once.
+    """
+    # The id is part of the key, so copies of one text are dealt to many tasks.
+    same_id = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("same_id")
+    keys = ["same_id", *on]
+    return (rows.select("row", same_id, *on).join(chosen.select(same_id, *on), keys, "left_semi")
+            .dropDuplicates(keys).select("row.*"))
+
+
+def with_score(docs: DataFrame, make: Callable[[], Callable[[str], float]]) -> DataFrame:
+    """``docs`` with a column ``score`` of each text; a null text counts as empty.
+
+    ``make()`` runs once a task and returns the function from text to score.
+    """
+    @F.pandas_udf("double")
+    def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        work = make()
+        for texts in parts:
+            yield pd.Series([work(text) for text in texts], dtype="float64")
+
+    return docs.withColumn("score", score(F.coalesce("text", F.lit(""))))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ingestwatch.llm.common import documents, stored
+from ingestwatch.llm.common import boxed, documents, only_rows, stored
 
 BLANKS = " \t\n\v\f\r"
 #: Entries a bucket may hold before it is split, and the bits at most used for that.
@@ -52,7 +52,7 @@ def bucket_directory(entries: DataFrame, capacity: int = BUCKET_ENTRIES) -> Data
 
 
 def copy_index(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """One row per distinct text: (depth, bucket, key, text_sha256, keep_id, group_size)."""
+    """One row per distinct text: (depth, bucket, key, text_sha256, keep_id, n_chars, group_size)."""
     # Grouping by the text itself compares bytes, so texts whose hashes collide stay apart.
     # Copies of one length are counted in each task before anything moves.
     met = (_hashed(docs, "doc_id").groupBy("key", "bare", "n_chars")
@@ -63,7 +63,7 @@ def copy_index(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     placed = entries.withColumn("cell", _leading(MOST_BITS)).join(F.broadcast(directory), "cell")
     best = F.max_by("first_id", F.struct("n_chars", F.col("first_id").isNotNull(), -F.col("first_id")))
     return (placed.repartition("depth", "bucket").groupBy("depth", "bucket", "key", "text_sha256")
-            .agg(best.alias("keep_id"), F.sum("copies").alias("group_size")))
+            .agg(best.alias("keep_id"), F.max("n_chars").alias("n_chars"), F.sum("copies").alias("group_size")))
 
 
 def exact_groups(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
@@ -75,10 +75,20 @@ def exact_groups(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     counts as empty.  Rows that share text, length and id are marked kept
     together; ``drop_copies`` leaves one of them.
     """
-    index = stored(copy_index(docs, capacity), "dedup-index").select("key", "text_sha256", "keep_id", "group_size")
-    rows = _hashed(docs, "doc_id").select("doc_id", "key", F.sha2("bare", 256).alias("text_sha256"))
+    index = stored(copy_index(docs, capacity), "dedup-index").select(
+        "key", "text_sha256", "keep_id", "group_size", F.col("n_chars").alias("longest"))
+    rows = _hashed(docs, "doc_id").select("doc_id", "key", "n_chars", F.sha2("bare", 256).alias("text_sha256"))
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("n_chars") == F.col("longest"))
     return rows.join(index, ["key", "text_sha256"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+        "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+
+
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of equal texts: that which ``exact_groups`` marks as kept."""
+    kept = stored(copy_index(docs), "dedup-index").withColumnRenamed("keep_id", "doc_id")
+    rows = boxed(docs).withColumns({"text_sha256": F.sha2(F.translate("text", BLANKS, ""), 256),
+                                    "n_chars": F.length("text")})
+    return only_rows(rows, kept, ["text_sha256", "n_chars"])
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ingestwatch.llm.common import documents, labelled_texts, map_texts, shard
+from ingestwatch.llm.common import documents, labelled_texts, shard, with_score
 from ingestwatch.sources.tables import read_table
 
 SHARDS, HELD_OUT = 5, 0
@@ -99,13 +99,12 @@ def train_quality(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS
     return weights
 
 
-def score_quality(docs: DataFrame, weights) -> DataFrame:
-    """All rows of ``docs`` as (doc_id, score); a null text counts as empty."""
+def with_quality(docs: DataFrame, weights) -> DataFrame:
+    """``docs`` with the quality ``score`` of each text; it replaces a column of that name."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)  # 2 MB whatever the input
 
     def make():
         import numpy as np
-        import pandas as pd
 
         hashes, weights = Hashes(), shared.value
 
@@ -114,11 +113,9 @@ def score_quality(docs: DataFrame, weights) -> DataFrame:
             margin = weights[at].sum() / max(len(at), 1) ** 0.5 + weights[-1]
             return 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
 
-        return lambda batch: pd.DataFrame({"doc_id": batch["doc_id"],
-                                           "score": [score(text) for text in batch["text"]]})
+        return score
 
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return map_texts(rows, make, "doc_id long, score double")
+    return with_score(docs, make)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,6 +127,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = documents(spark, folder)
     weights = train_quality(docs, read_table(spark, folder, "labels"))
-    return score_quality(docs, weights).select(
+    return with_quality(docs.select("doc_id", "text"), weights).select(
         "doc_id", (shard("doc_id", SHARDS) == HELD_OUT).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -15,9 +15,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import combinations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ingestwatch.llm.common import documents, map_texts, stored
+from ingestwatch.llm.common import boxed, documents, only_rows, stored
 from ingestwatch.llm.components import components
 
 SHINGLE, DISTANCE = 4, 4
@@ -156,6 +157,23 @@ def near_links(nodes: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return dealt.mapInPandas(run, "a long, b long")
 
 
+def with_fingerprint(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
+    """``docs`` with the ``fingerprint`` of each text, as a signed long; a null text counts as empty."""
+    @F.pandas_udf("long")
+    def prints(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(text, shingle) for text in texts], dtype="uint64").astype("int64")
+
+    return docs.withColumn("fingerprint", prints(F.coalesce("text", F.lit(""))))
+
+
+def fingerprint_groups(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """(fingerprint, node, component_id) of each distinct fingerprint; node is its smallest doc_id."""
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
+    roots = components(near_links(nodes.where("node IS NOT NULL"), distance))
+    return nodes.join(roots, "node", "left").select(
+        "fingerprint", "node", F.coalesce("root", "node").alias("component_id"))
+
+
 def near_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """Fingerprint and group of each row: (doc_id, fingerprint, component_id).
 
@@ -165,21 +183,17 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANC
     its group's id, or null if no row of its fingerprint has one; such
     fingerprints link nothing.
     """
-    def make():
-        import numpy as np
-        import pandas as pd
+    prints = stored(with_fingerprint(docs.select("doc_id", "text"), shingle).drop("text"), "fingerprints")
+    return prints.join(fingerprint_groups(prints, distance), "fingerprint").select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
-        return lambda batch: pd.DataFrame({
-            "doc_id": batch["doc_id"],
-            "fingerprint": np.array([fingerprint(t, shingle) for t in batch["text"]], "uint64").view("int64")})
 
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    prints = stored(map_texts(rows, make, "doc_id long, fingerprint long"), "fingerprints")
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    roots = components(near_links(nodes.where("node IS NOT NULL"), distance))
-    named = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(named, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that with the smallest doc_id."""
+    rows = stored(with_fingerprint(boxed(docs), shingle).drop("text"), "fingerprinted")
+    groups = fingerprint_groups(rows.select("doc_id", "fingerprint"), distance)
+    first = groups.where(F.col("node").eqNullSafe(F.col("component_id"))).withColumnRenamed("node", "doc_id")
+    return only_rows(rows, first, ["fingerprint"])
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ingestwatch.llm.common import documents, labelled_texts, map_texts, shard
+from ingestwatch.llm.common import documents, labelled_texts, shard, with_score
 from ingestwatch.sources.tables import read_table
 
 SHARDS, HELD_OUT = 4, 2
@@ -186,21 +186,13 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS
     return lexicon
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """All rows of ``docs`` as (doc_id, score); a null text counts as empty."""
+def with_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``docs`` with the toxicity ``score`` of each text; it replaces a column of that name."""
     def make():
-        import pandas as pd
-
         own = Lexicon(lexicon.weights, lexicon.exceptions, lexicon.curve).compile()
+        return lambda text: own.score(own.features(text))
 
-        def score(batch):
-            return pd.DataFrame({"doc_id": batch["doc_id"],
-                                 "score": [own.score(own.features(text)) for text in batch["text"]]})
-
-        return score
-
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return map_texts(rows, make, "doc_id long, score double")
+    return with_score(docs, make)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,6 +204,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = documents(spark, folder)
     lexicon = learn_lexicon(docs, read_table(spark, folder, "labels"))
-    return score_toxicity(docs, lexicon).select(
+    return with_toxicity(docs.select("doc_id", "text"), lexicon).select(
         "doc_id", (shard("doc_id", SHARDS) == HELD_OUT).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
