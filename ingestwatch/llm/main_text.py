@@ -52,7 +52,8 @@ LABELLED_BLOCKS = """
 5 0 9 9 article      5 0 4 4 article      5 0 25 1 furniture
 6 0 2 0 furniture    6 0 150 0 furniture  6 1 4 0 article      6 1 300 0 article    6 0 90 2 furniture
 7 0 5 0 plain        7 0 3 3 plain        7 0 4 0 plain        7 0 8 8 plain        7 0 6 0 plain
-8 1 14 0 article     8 1 1 0 article      8 1 9 1 article      8 1 500 20 article   8 1 2 0 article
+8 1 14 0 article     8 1 1 0 article      8 1 9 2 article      8 1 500 20 article   8 1 2 0 article
+8 1 7 3 article      8 1 40 16 article    8 1 12 6 article     8 0 11 10 article    8 1 3 0 article
 """
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "furniture", "article"]
 
