@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 # Trip files: 'yyyy-MM-dd HH:mm:ss' or the same with 'T', optional fraction
 # of up to six digits, no zone suffix.
-TRIP_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TRIP_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # Uploaded records: ISO 'yyyy-MM-ddTHH:mm:ss', optional fraction, optional 'Z'.
-ISO_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
+ISO_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?\z"
 # Uploaded records: month-first 'MM/dd/yyyy, HH:mm:ss'.
-MONTH_FIRST_SHAPE = r"^\d{2}/\d{2}/\d{4}, \d{2}:\d{2}:\d{2}$"
+MONTH_FIRST_SHAPE = r"^\d{2}/\d{2}/\d{4}, \d{2}:\d{2}:\d{2}\z"
 MONTH_FIRST_FORMAT = "MM/dd/yyyy, HH:mm:ss"
 # Text layouts of audit and metric records: year-day-month with six fraction
 # digits, and month-first.

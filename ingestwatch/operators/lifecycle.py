@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestwatch.functions.time import seconds_between
-from ingestwatch.operators.joins import join_small
 from ingestwatch.operators.progress import reduce_reports, run_totals_of, with_metric
 
 #: Texts that together mark a failure caused by a field the stored schema
@@ -241,13 +240,19 @@ def run_error_counts(logs: DataFrame, events: DataFrame) -> DataFrame:
     records = logs.where(F.col("query_id").isNotNull()).select(
         "record_id", "query_id", "timestamp", "level_no",
         F.col("exception.type").alias("_etype"))
-    cond = ((F.col("query_id") == F.col("_qid"))
-            & (F.col("timestamp") >= F.col("started_at"))
-            & (F.col("terminated_at").isNull() | (F.col("timestamp") <= F.col("terminated_at"))))
+    # A run meets only records of the days it covers, so a query with many runs
+    # doesn't compare each of its records with all of them.
+    last = records.agg(F.max("timestamp")).first()[0]
+    end = F.greatest("started_at", F.least(F.coalesce("terminated_at", F.lit(last)), F.lit(last)))
+    days = runs.withColumn("_day", F.explode(F.sequence(
+        F.to_date("started_at"), F.to_date(end), F.expr("INTERVAL 1 DAY"))))
+    inside = ((F.col("timestamp") >= F.col("started_at"))
+              & (F.col("terminated_at").isNull() | (F.col("timestamp") <= F.col("terminated_at"))))
     # Copies of a record are identical, so collapsing matched (run, record) pairs
-    # after the broadcast join equals deduplicating first, and only records that
-    # belong to a run are shuffled.
-    matched = join_small(records, runs, cond, "inner").dropDuplicates(["run_id", "record_id"])
+    # equals deduplicating first, and fewer records are shuffled.
+    matched = (records.withColumn("_day", F.to_date("timestamp"))
+               .join(days.withColumnRenamed("_qid", "query_id"), ["query_id", "_day"]).where(inside)
+               .dropDuplicates(["run_id", "record_id"]))
     counts = matched.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("level_no") >= 40, F.lit(1))).alias("errors"),

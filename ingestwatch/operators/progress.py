@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ingestwatch.functions.text import TABLE_SUFFIX, current_user_table_name, sanitize_identifier
 from ingestwatch.functions.time import format_mdy, format_ydm, hour_start
-from ingestwatch.operators.joins import join_small
 
 #: Name of the observation every measured stream publishes.
 METRIC = "metric"
@@ -139,7 +138,7 @@ def running_totals(progress: DataFrame, block: int = RUNNING_BLOCK) -> DataFrame
         F.coalesce(F.sum("_n_avg").over(before), F.lit(0)).alias("_o_n"))
     within = (Window.partitionBy("run_id", "_blk").orderBy("batch_id")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = join_small(measured, offsets, ["run_id", "_blk"])
+    joined = measured.join(offsets, ["run_id", "_blk"])
     rows = F.col("_o_cnt") + F.coalesce(F.sum("cnt").over(within), F.lit(0))
     means = F.col("_o_n") + F.count("avg_value").over(within)
     total = F.col("_o_avg") + F.coalesce(F.sum("avg_value").over(within), F.lit(0.0))
@@ -150,22 +149,23 @@ def running_totals(progress: DataFrame, block: int = RUNNING_BLOCK) -> DataFrame
         F.when(means > 0, total / means).otherwise(F.lit(0.0)).alias("overall_avg_value"))
 
 
-def latest_reports(progress: DataFrame) -> DataFrame:
+def latest_reports(progress: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The most recent report of each query: greatest timestamp, batch, receipt.
 
+    Only ``columns`` (all, by default) are read and returned beside query_id.
+
     ``max_by`` is a partial aggregate, so even a query holding a large
     share of all reports is combined on the map side before the shuffle.
     """
-    cols = [c for c in progress.columns if c != "query_id"]
+    cols = [c for c in columns or progress.columns if c != "query_id"]
     picked = progress.groupBy("query_id").agg(
         F.max_by(F.struct(*cols), F.struct("timestamp", "batch_id", "received_at")).alias("r"))
     return picked.select("query_id", "r.*")
 
 
 def latest_progress(progress: DataFrame) -> DataFrame:
-    return latest_reports(progress).select(
-        "query_id", "run_id", "query_name", "batch_id", "timestamp", "num_input_rows",
-        "processed_rows_per_second")
+    return latest_reports(progress, ["run_id", "query_name", "batch_id", "timestamp", "num_input_rows",
+                                     "processed_rows_per_second"])
 
 
 def audit_fields(application: str = AUDIT_APPLICATION,
@@ -312,7 +312,7 @@ def throughput_anomalies(progress: DataFrame, z_max: float = 3.0) -> DataFrame:
         F.avg(rate).alias("mean_rate"),
         F.stddev_pop(rate).alias("stddev_rate"))
     stats = stats.where((F.col("_n") >= 2) & (F.col("stddev_rate") > 0))
-    joined = join_small(rated, stats, "query_id")
+    joined = rated.join(stats, "query_id")
     z = (rate - F.col("mean_rate")) / F.col("stddev_rate")
     return (joined.withColumn("z", z)
             .where(F.abs(F.col("z")) > F.lit(z_max))

@@ -59,9 +59,24 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^\s*$")
 
 
+def stands_alone(line: Column) -> Column:
+    """Whether nothing follows the first JSON value of a line.
+
+    The parser stops after that value.  Only a line with more text after some
+    closing brace is parsed again, inside an array, which must hold one value.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>")
+    return ~line.rlike(r"\}\s*\S") | F.coalesce(F.size(wrapped) == 1, F.lit(False))
+
+
 def is_json_object(line: Column) -> Column:
     """Whether the line is one JSON object (malformed and non-object lines are not)."""
-    return F.json_object_keys(line).isNotNull()
+    return F.json_object_keys(line).isNotNull() & stands_alone(line)
+
+
+def is_text(line: Column, name: str) -> Column:
+    """Whether a top-level field of a line isn't a number, boolean, array or object."""
+    return ~line.rlike(rf'(?<!\\)"{name}"\s*:\s*[-\dtf\[{{]')
 
 
 def parse_once(df: DataFrame) -> DataFrame:
@@ -77,7 +92,9 @@ def parse_once(df: DataFrame) -> DataFrame:
 
 CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(TRIP_TEXT_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"}
+#: Declared text fields at the top level: a value of another JSON kind is null.
+TEXT_FIELDS = [name for name, kind in TRIP_FIELDS if kind == T.StringType()]
 
 
 def classify_lines(lines: DataFrame, only_loaded: bool = False) -> DataFrame:
@@ -91,13 +108,16 @@ def classify_lines(lines: DataFrame, only_loaded: bool = False) -> DataFrame:
     parsed = lines.withColumn("blank", is_blank(F.col("line"))).withColumn(
         "_p", F.from_json("line", _PARSE_SCHEMA, _PARSE_OPTIONS))
     flagged = F.col("_p").getField(CORRUPT).isNotNull()
-    loaded = (~F.col("blank") & F.col("_p").isNotNull()
-              & (~flagged | is_json_object(F.col("line"))))
-    marked = parsed.withColumn("loaded", loaded)
+    line = F.col("line")
+    loaded = (~F.col("blank") & F.col("_p").isNotNull() & stands_alone(line)
+              & (~flagged | F.json_object_keys(line).isNotNull()))
+    marked = parse_once(parsed).withColumn("loaded", loaded)
     if only_loaded:
         marked = marked.where("loaded")
-    return parse_once(marked.withColumn("_t", F.when(F.col("loaded"), F.col("_p")))
-                      .drop("_p"))
+    values = F.col("_p")
+    for name in TEXT_FIELDS:
+        values = values.withField(name, F.when(is_text(line, name), F.col("_p").getField(name)))
+    return parse_once(marked.withColumn("_t", F.when(F.col("loaded"), values)).drop("_p"))
 
 
 def _field(name: str) -> Column:
@@ -301,8 +321,16 @@ def ingest_reconciliation(lines: DataFrame) -> DataFrame:
 
 # -- schemas of landed lines ---------------------------------------------------
 
-#: How deep nested objects are opened into dotted leaf paths.
-MAX_NESTING = 4
+def nesting_depth(lines: DataFrame) -> int:
+    """How many objects deep the deepest field of any line lies."""
+    schema = F.regexp_replace(F.schema_of_variant(F.try_parse_json("line")), r"`(?:[^`]|``)*`", "")
+    depth = F.aggregate(
+        F.regexp_extract_all(schema, F.lit(r"(\w+<|>)")), F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
+        lambda at, mark: F.struct(
+            (at["now"] + F.when(mark == ">", -1).otherwise(1)).alias("now"),
+            F.greatest(at["most"], at["now"] + F.when(mark == ">", 0).otherwise(1)).alias("most")),
+        lambda at: at["most"])
+    return max(lines.agg(F.max(depth)).first()[0] or 1, 1)
 
 
 def _kind(value: Column) -> Column:
@@ -343,10 +371,11 @@ def leaf_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
                .select(*keep, F.from_json("line", "map<string,variant>").alias("_m")))
     levels = objects.select(*keep, F.transform(
         F.map_entries("_m"), lambda e: _entry(e["key"], e["value"])).alias("_l0"))
-    for depth in range(1, MAX_NESTING):
+    deepest = nesting_depth(lines)
+    for depth in range(1, deepest):
         levels = levels.withColumn(f"_l{depth}", _children(F.col(f"_l{depth - 1}")))
     leaves = F.concat(*[F.filter(f"_l{d}", lambda e: e["kind"] != "obj")
-                        for d in range(MAX_NESTING)])
+                        for d in range(deepest)])
     exploded = levels.select(*keep, F.explode(leaves).alias("_leaf"))
     return exploded.select(*keep, F.col("_leaf.key").alias("field"),
                            F.col("_leaf.kind").alias("kind"))
@@ -359,7 +388,7 @@ def data_type_of(kinds: Column) -> Column:
 
     return (F.when(F.size(kinds) == 0, F.lit("string"))
             .when(only("int"), F.lit("bigint"))
-            .when(only("int", "frac"), F.lit("double"))
+            .when(only("int", "big", "frac") & F.array_contains(kinds, "frac"), F.lit("double"))
             .when(only("bool"), F.lit("boolean"))
             .otherwise(F.lit("string")))
 

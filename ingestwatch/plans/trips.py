@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ingestwatch.operators import trips
-from ingestwatch.session import ensure_utc
+from ingestwatch.plans.loads import load_trip_lines
+from ingestwatch.session import checkpoint_root, ensure_utc
 from ingestwatch.sources.tables import TRIP_LINES, read_table
 
 
@@ -14,13 +17,24 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, TRIP_LINES)
 
 
+def _load(spark, base_dir, strict):
+    """Load into a fresh table beside the checkpoints, with a status record, and read it back."""
+    work = f"{checkpoint_root(spark)}/trip-load-{uuid.uuid4().hex}"
+    load_trip_lines(spark, _lines(spark, base_dir), f"{work}/trips", f"{work}/status", strict)
+    return spark.read.parquet(f"{work}/trips")
+
+
 def trip_batch_load(spark, base_dir):
-    return trips.trip_rows(_lines(spark, base_dir))
+    """Load all landed trip lines; a time text that doesn't convert becomes null."""
+    return _load(spark, base_dir, strict=False)
 
 
 def trip_strict_load(spark, base_dir):
-    """Rows of a strict load; evaluating them fails on the first bad time text."""
-    return trips.trip_rows(_lines(spark, base_dir), strict=True)
+    """Load all landed trip lines; the first time text that doesn't convert fails the load.
+
+    The failure leaves an error status record and no rows.
+    """
+    return _load(spark, base_dir, strict=True)
 
 
 def trip_quarantine(spark, base_dir):

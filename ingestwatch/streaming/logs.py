@@ -15,21 +15,16 @@ from ingestwatch.operators import logs
 from ingestwatch.streaming.capture import ProgressRecorder
 
 
-#: Tasks that share one destination-day in a micro-batch: bounds the files a
-#: micro-batch writes per folder while spreading a busy day over tasks.
-SPREAD = 4
-
-
 def routed_stream(records: DataFrame, min_level: int = logs.INFO,
-                  spread: int = SPREAD) -> DataFrame:
+                  spread: int | None = None) -> DataFrame:
     """Deduplicated records in export layout, grouped by destination and day.
 
     The level filter runs before the dedup, so only ids of kept records
     enter the state store.  Rows of one destination-day go to at most
-    ``spread`` tasks (chosen by a
-    hash of the record id), so each micro-batch writes few files per folder
-    even when one destination holds most records.
+    ``spread`` tasks, chosen by a hash of the record id: as many as a shuffle
+    has partitions by default, so one busy day keeps all tasks at work.
     """
+    spread = spread or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kept = records.where(F.col("level_no") >= F.lit(min_level))
     rows = logs.export_rows(kept.dropDuplicates(["record_id"]), min_level)
     salt = F.pmod(F.xxhash64("record_id"), F.lit(spread))

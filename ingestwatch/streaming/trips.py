@@ -68,19 +68,16 @@ def store_fields(spark: SparkSession, schema_dir: str, version: int, fields: lis
 
 #: Layout of an inferred-schema table: one row per version.
 INFERRED_VERSIONS = "version int, fields array<struct<field:string,data_type:string>>, schema string"
-MAX_SCHEMA_FIELDS = 10_000
 
 
 def store_inferred_schema(spark: SparkSession, inferred: DataFrame, schema_dir: str) -> int:
     """Store an inferred (field, data_type) table as the next schema version.
 
-    The schema has one row per field, so it is bounded by the schema's width
-    (checked) and brought to the driver to build the ``StructType``.
+    The schema has one row per field and is brought to the driver to build
+    the ``StructType``.
     Returns the version written; a later run reads the latest version.
     """
-    rows = inferred.orderBy("field").limit(MAX_SCHEMA_FIELDS + 1).collect()
-    if len(rows) > MAX_SCHEMA_FIELDS:
-        raise ValueError("inferred schema has more fields than a table can hold")
+    rows = inferred.orderBy("field").collect()
     fields = [(r.field, r.data_type) for r in rows]
     try:
         previous = spark.read.schema(INFERRED_VERSIONS).json(schema_dir).agg(
@@ -228,7 +225,7 @@ class TripIngest:
                     self._log(spark, "info", f"new fields {added}; restarting with schema "
                               f"version {version}")
                     continue
-                self._log(spark, "error", f"trip ingest failed: {text[:2000]}", exc)
+                self._log(spark, "error", f"trip ingest failed: {text}", exc)
                 raise
             break
         result.rows = sum(m["cnt"] or 0 for m in observed_batches(result.recorder, METRIC))

@@ -212,3 +212,39 @@ def test_running_totals_blocked_equal_one_block(spark):
     small = sorted(progress.running_totals(df, block=3).collect())
     whole = sorted(progress.running_totals(df, block=1000).collect())
     assert small == whole and len(small) == 28
+
+
+def test_only_whole_objects_and_fitting_kinds_load(spark):
+    """Made-up lines: text or a second object after the first, values of the wrong kind."""
+    from ingestwatch.operators.trips import trip_quarantine, trip_rows
+
+    texts = ['{"trip_id":1,"store_and_fwd_flag":5,"fare_amount":"NaN","device":{"meter_id":"a"}}',
+             '{"trip_id":2} trailing', '{"trip_id":3} {"trip_id":4}', '{"trip_id":5},{"trip_id":6}',
+             '{"trip_id":7,"tpep_pickup_datetime":"2024-05-01 00:00:00\\n","store_and_fwd_flag":"{} 5"}']
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)],
+                                  "file_name string, line_number int, line string")
+    rows = {r.trip_id: r for r in trip_rows(lines).collect()}
+    assert sorted(rows) == [1, 7]
+    assert rows[1].store_and_fwd_flag is None and rows[1].fare_amount is None and rows[1].device.meter_id == "a"
+    assert rows[7].tpep_pickup_datetime is None and rows[7].store_and_fwd_flag == "{} 5"
+    assert trip_quarantine(lines).where("reason = 'malformed'").count() == 3
+    numeric = spark.createDataFrame([("f", 1, '{"trip_id":1,"tpep_pickup_datetime":5}')], lines.schema)
+    assert trip_rows(numeric, strict=True).first().tpep_pickup_datetime is None
+
+
+def test_deep_fields_and_large_numbers_are_inferred(spark):
+    from ingestwatch.operators.trips import trip_schema_inference
+
+    texts = ['{"a":{"b":{"c":{"d":{"e":{"f":1}}}}},"n":12345678901234567890}', '{"n":1.5}']
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+    assert {tuple(r) for r in trip_schema_inference(lines).collect()} == {("a.b.c.d.e.f", "bigint"), ("n", "double")}
+
+
+def test_upload_elements_are_objects_of_one_array(spark):
+    from ingestwatch.operators.uploads import upload_records
+
+    bodies = ['\n[{"a":1}, "{\\"a\\":2}", 3]', '[{"a":4}] junk', '[{"a":5}] [{"a":6}]', '[{"a":[7]}]']
+    uploads = spark.createDataFrame([(i, "s", None, b) for i, b in enumerate(bodies)],
+                                    "upload_id long, stream_name string, received_at timestamp, body string")
+    assert sorted((r.upload_id, r.record_index, r.record) for r in upload_records(uploads).collect()) == [
+        (0, 0, '{"a":1}'), (3, 0, '{"a":[7]}')]
