@@ -203,19 +203,21 @@ class ByteLevelCodec:
         return [text[a:b] for _, (a, b) in self.split(text)] if text else []
 
     def _learn(self, segments: set[str]) -> None:
-        """Encode new segments, their words all in one trie."""
-        spelled = {}
+        """Encode new segments; those of their words that aren't known yet share one trie."""
+        known, cut = self.known, {}
         for segment in segments:
             parts, at = [], 0
-            for special in self.specials.finditer(segment) :
-                parts += [*map(single_bytes, self._words(segment[at:special.start()])),
-                          self.special[special[0]]]
+            for special in self.specials.finditer(segment):
+                parts += [*self._words(segment[at:special.start()]), special[0]]
+                known[special[0]] = struct.pack("<I", self.special[special[0]])
                 at = special.end()
-            spelled[segment] = parts + [*map(single_bytes, self._words(segment[at:]))]
-        words = self.words.encode({w for parts in spelled.values() for w in parts if isinstance(w, str)})
-        for segment, parts in spelled.items():
-            ids = [i for w in parts for i in (words[w] if isinstance(w, str) else (w,))]
-            self.known[segment] = struct.pack(f"<{len(ids)}I", *ids)
+            cut[segment] = parts + self._words(segment[at:])
+        new = {single_bytes(w): w for parts in cut.values() for w in parts if w not in known}
+        for word, ids in self.words.encode(set(new)).items():
+            known[new[word]] = struct.pack(f"<{len(ids)}I", *ids)
+        for segment, parts in cut.items():
+            if segment not in known:
+                known[segment] = b"".join(map(known.__getitem__, parts))
 
     def encode(self, texts: list[str]) -> list:
         """Token ids of each text, as arrays."""
