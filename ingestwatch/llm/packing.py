@@ -14,11 +14,14 @@ two, which need no padding.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ingestwatch.llm.bpe import byte_letters
 from ingestwatch.llm.common import documents
 
 WINDOW = 4096
@@ -27,6 +30,8 @@ END_ID = 2
 POOL = 1 << 20
 #: Distinct words a task remembers before it starts over; bounds its memory.
 REMEMBERED = 500_000
+#: Latin letters that no normalisation changes but for their case, then ASCII signs that aren't letters.
+LETTERS_THEN_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@\[-`{-~]*)")
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -134,9 +139,12 @@ class WindowPacker:
 
 
 class WordEncoder:
-    """Token ids of texts by a tokenizer that never joins text across a space or line end.
+    """Token ids of texts by a tokenizer that works on lower-case words.
 
-    Each distinct word between those is encoded once by the tokenizer itself.
+    It must never join text across a space or line end, nor letters with other
+    signs, and must spell words by their bytes.  Each distinct word between
+    spaces is encoded once.  Runs of Latin letters go straight to the
+    tokenizer's BPE model; everything else takes all of the tokenizer's steps.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -146,21 +154,39 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.split_word = self.tokenizer.model.tokenize
+        self.spelling = {byte: letter for letter, byte in byte_letters().items()}
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        import numpy as np
-
         cut = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*cut) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False),
-                               strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.known = {"": b""}
+        self._learn(set().union(*cut) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
+    def _learn(self, words: set[str]) -> None:
+        known, others = self.known, []
+        for word in words:
+            found = LETTERS_THEN_SIGNS.fullmatch(word)
+            if not found:
+                others.append(word)
+                continue
+            letters, signs = found[1].lower(), found[2]
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(self.spelling)
+            if signs not in known:
+                known[signs] = packed(self.tokenizer.encode(signs, add_special_tokens=False).ids)
+            known[word] = packed([token.id for token in self.split_word(letters)]) + known[signs]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False),
+                               strict=True):
+            known[word] = packed(found.ids)
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 def pack(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, size: int = WINDOW) -> DataFrame:
     """Place every token of every document in a sequence of at most ``size`` tokens.

@@ -39,6 +39,11 @@ def codec(tokenizers):
     return bpe.ByteLevelCodec(f"{tokenizers}/byte_bpe_50k.json")
 
 
+@pytest.fixture(scope="module")
+def word_encoder(tokenizers):
+    return packing.WordEncoder(f"{tokenizers}/word_bpe_49k.json")
+
+
 @settings(max_examples=300, deadline=None)
 @given(parts=st.lists(PARTS, max_size=40))
 def test_trie_encoding_equals_library(codec, byte_level, parts):
@@ -48,6 +53,13 @@ def test_trie_encoding_equals_library(codec, byte_level, parts):
     assert codec.decode(ids) == text
 
 
+@settings(max_examples=300, deadline=None)
+@given(text=st.text(st.characters(max_codepoint=0x250) | st.sampled_from("abST'.,!ßÀÿİ\u0301 "), max_size=60))
+def test_words_encoded_one_by_one_equal_whole_text(word_encoder, text):
+    ids = word_encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert word_encoder.encode([text]) == [packing.packed(ids)]
+
+
 @settings(max_examples=200, deadline=None)
 @given(parts=st.lists(PARTS, max_size=200), chunk=st.integers(20, 90), overlap=st.integers(1, 30))
 def test_spliced_chunks_equal_whole_text(pieces, parts, chunk, overlap):
