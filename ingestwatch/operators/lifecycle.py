@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ingestwatch.functions.time import seconds_between
 from ingestwatch.operators.progress import reduce_reports, run_totals_of, with_metric
+from ingestwatch.sources.status import LOG_SCHEMA
 
 #: Texts that together mark a failure caused by a field the stored schema
 #: lacks: Spark's error class for a raised user error, and the exception
@@ -136,15 +137,25 @@ def run_summary(progress: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def summary_log_records(summary: DataFrame) -> DataFrame:
-    """One info log record per finished run carrying the summary as custom dimensions."""
-    dims = F.struct(*[F.col(c) for c in summary.columns])
-    return summary.select(
-        F.col("run_id"),
-        F.lit(20).alias("level_no"),
-        F.concat(F.lit("run "), F.col("run_id"), F.lit(" finished")).alias("message"),
-        F.to_json(F.struct(dims.alias("custom_dimensions")), {"ignoreNullFields": "false"})
-        .alias("custom_dimensions"),
-    )
+    """One info record per finished run, in the application log's layout.
+
+    The summary's values are in the property ``custom_dimensions`` as JSON.
+    The record id follows from the run id, so a repeated record collapses.
+    """
+    dimensions = F.to_json(F.struct(*summary.columns), {"ignoreNullFields": "false"})
+    values = {
+        "record_id": F.shiftrightunsigned(F.xxhash64("run_id"), 1),
+        "timestamp": F.current_timestamp(),
+        "logger_name": F.lit("telemetry.runs"),
+        "level_no": F.lit(20),
+        "level_name": F.lit("INFO"),
+        "message": F.concat(F.lit("run "), F.col("run_id"), F.lit(" finished")),
+        "properties": F.array(F.struct(F.lit("custom_dimensions").alias("key"), dimensions.alias("value"))),
+        "exc_info": F.lit(False),
+        "query_id": F.col("query_id"),
+    }
+    return summary.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                            for f in LOG_SCHEMA])
 
 
 def query_inventory(progress: DataFrame, events: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ingestwatch.operators import audit, lifecycle, logs, progress
 from ingestwatch.session import ensure_utc, new_work_dir
 from ingestwatch.sources import sinks
-from ingestwatch.sources.tables import (LOG_RECORDS, QUERY_EVENTS, QUERY_PROGRESS,
+from ingestwatch.sources.tables import (LOG_RECORDS, QUERY_EVENTS, QUERY_PROGRESS, read_back,
                                         read_table)
 
 
@@ -129,7 +129,13 @@ def stalled_queries(spark, base_dir, as_of=None, minutes: float = 30.0):
 
 
 def run_summary(spark, base_dir):
-    return lifecycle.run_summary(_progress(spark, base_dir), _events(spark, base_dir))
+    """Store the summary of every finished run, log one record for each, and return the summary."""
+    summary = lifecycle.run_summary(_progress(spark, base_dir), _events(spark, base_dir))
+    work = new_work_dir(spark, "run-summary")
+    summary.write.parquet(f"{work}/summary")
+    stored = read_back(f"{work}/summary", summary)
+    lifecycle.summary_log_records(stored).write.parquet(f"{work}/log")
+    return stored
 
 
 def query_inventory(spark, base_dir):
@@ -159,7 +165,11 @@ def route_logs(spark, base_dir):
 
 
 def log_export(spark, base_dir, min_level: int = logs.INFO):
-    return logs.log_export(_logs(spark, base_dir), min_level)
+    """Write the export, one folder per destination and day, and read it back."""
+    rows = logs.log_export(_logs(spark, base_dir), min_level)
+    path = new_work_dir(spark, "log-export")
+    logs.write_log_export(rows, path)
+    return read_back(path, rows)
 
 
 def log_dedup(spark, base_dir):
@@ -192,14 +202,24 @@ def custom_dimension_records(spark, base_dir):
 
 # -- delivery -------------------------------------------------------------------
 
-def audit_upload(spark, base_dir, stream: str = audit.AUDIT_STREAM, table_path: str | None = None):
-    """Append every query's audit record to the audit table and return the table.
+def audit_upload(spark, base_dir, stream: str = audit.AUDIT_STREAM, table_path: str | None = None,
+                 send=None, status_path: str | None = None):
+    """Append every query's audit record to the audit table, deliver it, and return the table.
 
-    The table lives under the shared checkpoint folder unless ``table_path``
-    names one; appending again after a retry adds nothing.
+    ``send(destination, batch)`` delivers a batch to the log store (by default
+    a folder).  Each batch leaves a row in the status table; one that fails
+    is marked so with its record ids, and the others still go.  Tables live
+    under the shared checkpoint folder unless paths are given; appending
+    again after a retry adds nothing.
     """
-    path = table_path or new_work_dir(spark, "audit-table")
-    audit.append_audit(audit.audit_table_rows(_progress(spark, base_dir), stream), path)
+    work = new_work_dir(spark, "audit-upload")
+    path = table_path or f"{work}/table"
+    records = audit.audit_table_rows(_progress(spark, base_dir), stream)
+    records.write.parquet(f"{work}/records")
+    rows = read_back(f"{work}/records", records)
+    audit.append_audit(rows, path)
+    statuses = audit.deliver_audit(rows, send or sinks.FolderDrop(f"{work}/store"))
+    statuses.write.mode("append").parquet(status_path or f"{work}/status")
     return audit.read_audit_table(spark, path)
 
 
@@ -212,8 +232,10 @@ def log_store_delivery(spark, base_dir, store: str | None = None, batch_rows: in
     kept next to them for a retry.
     """
     work = new_work_dir(spark, "log-delivery")
-    rows = logs.log_export(_logs(spark, base_dir)).withColumn(
+    exported = logs.log_export(_logs(spark, base_dir)).withColumn(
         "record_id", F.col("record_id").cast("string"))
+    exported.write.parquet(f"{work}/export")
+    rows = read_back(f"{work}/export", exported)
     statuses = sinks.deliver(rows, sinks.FolderDrop(store or f"{work}/store"), "record_id",
                              "destination", batch_rows)
     statuses.write.mode("append").parquet(f"{work}/status")

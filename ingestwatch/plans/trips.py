@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ingestwatch.operators import trips
-from ingestwatch.plans.loads import load_trip_lines
-from ingestwatch.session import checkpoint_root, ensure_utc
-from ingestwatch.sources.tables import TRIP_LINES, read_table
+from ingestwatch.plans.loads import load_checked_trips, load_trip_lines
+from ingestwatch.session import ensure_utc, new_work_dir
+from ingestwatch.sources.tables import TRIP_LINES, read_back, read_table
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -19,7 +17,7 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _load(spark, base_dir, strict):
     """Load into a fresh table beside the checkpoints, with a status record, and read it back."""
-    work = f"{checkpoint_root(spark)}/trip-load-{uuid.uuid4().hex}"
+    work = new_work_dir(spark, "trip-load")
     load_trip_lines(spark, _lines(spark, base_dir), f"{work}/trips", f"{work}/status", strict)
     return spark.read.parquet(f"{work}/trips")
 
@@ -38,7 +36,10 @@ def trip_strict_load(spark, base_dir):
 
 
 def trip_quarantine(spark, base_dir):
-    return trips.trip_quarantine(_lines(spark, base_dir))
+    """Load only lines that pass every check, store the others by reason, and return those."""
+    lines, work = _lines(spark, base_dir), new_work_dir(spark, "checked-trips")
+    load_checked_trips(spark, lines, f"{work}/trips", f"{work}/quarantine")
+    return read_back(f"{work}/quarantine", trips.trip_quarantine(lines))
 
 
 def trip_dedup(spark, base_dir):

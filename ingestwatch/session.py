@@ -8,7 +8,6 @@ files put them under the shared folder that the cluster names in
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,9 +64,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the shared checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a fresh folder under the shared checkpoint root; the job's first write makes it."""
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"

@@ -14,7 +14,7 @@ query id and time, and ids already in the table are not appended again.
 from __future__ import annotations
 
 import json
-import os
+import re
 import traceback
 import uuid
 from collections.abc import Callable, Iterator
@@ -93,20 +93,24 @@ class FolderDrop:
     """A sender that drops each batch as a JSON-lines file into a folder.
 
     It stands in for a log store's ingestion endpoint where a folder shared
-    by the cluster is the store; the file name is unique per batch.
+    by the cluster is the store; the file name is unique per batch.  The
+    folder may be a path or the URI of any file system Arrow can open; with
+    another one the batch fails and nothing lands on a worker's own disk.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
     def __call__(self, destination, batch: pd.DataFrame) -> None:
-        target = os.path.join(self.folder.removeprefix("file:"),
-                              str(destination) if destination is not None else "default")
-        os.makedirs(target, exist_ok=True)
-        path = os.path.join(target, f"batch-{uuid.uuid4().hex}.json")
-        with open(path, "w", encoding="utf-8") as fh:
-            for record in batch.to_dict(orient="records"):
-                fh.write(json.dumps(record, default=str, ensure_ascii=False) + "\n")
+        from pyarrow import fs
+
+        store, root = fs.FileSystem.from_uri(re.sub("^file:/+", "/", self.folder))
+        target = f"{root}/{'default' if destination is None else destination}"
+        store.create_dir(target, recursive=True)
+        lines = [json.dumps(record, default=str, ensure_ascii=False) + "\n"
+                 for record in batch.to_dict(orient="records")]
+        with store.open_output_stream(f"{target}/batch-{uuid.uuid4().hex}.json") as file:
+            file.write("".join(lines).encode())
 
 
 def append_new(records: DataFrame, path: str, id_col: str, partition_by: list[str]) -> None:

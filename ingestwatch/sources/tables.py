@@ -21,6 +21,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_back(path: str, written: DataFrame) -> DataFrame:
+    """The table at ``path`` with the columns of the rows just written to it, even when there were none."""
+    return written.sparkSession.read.schema(written.schema).parquet(path).select(*written.columns)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table of the telemetry folder ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))

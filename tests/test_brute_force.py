@@ -351,3 +351,32 @@ def test_log_store_delivery_sends_every_exported_record(spark, sf001, scratch):
     assert {r.status for r in rows} == {"sent"} and max(r.records for r in rows) <= 250
     stored = sum(1 for d, _, fs in os.walk(store) for f in fs for _ in open(os.path.join(d, f)))
     assert stored == exported
+
+
+def test_failed_audit_batch_leaves_a_status_row_and_the_rest_go(spark, sf001, scratch):
+    from ingestwatch.plans import telemetry
+
+    table, status_path = os.path.join(scratch, "table"), os.path.join(scratch, "status")
+
+    def refuse(destination, batch):
+        raise ConnectionError("store is away")
+
+    for send in (refuse, None):
+        rows = telemetry.audit_upload(spark, sf001, table_path=table, send=send, status_path=status_path)
+    statuses = spark.read.parquet(status_path).groupBy("status").agg(F.sum("records").alias("n")).collect()
+    assert {r.status: r.n for r in statuses} == {"failed": rows.count(), "sent": rows.count()}
+    assert rows.select("JobId").distinct().count() == spark.read.parquet(table).count()
+
+
+def test_each_finished_run_gives_one_log_record(spark, sf001):
+    import json
+
+    from ingestwatch.operators.lifecycle import summary_log_records
+    from ingestwatch.plans import telemetry
+
+    summary = telemetry.run_summary(spark, sf001)
+    records = summary_log_records(summary)
+    assert records.schema.names == status.LOG_SCHEMA.names
+    values = [json.loads(r.properties[0].value) for r in records.collect()]
+    assert {v["run_id"]: v["total_rows"] for v in values} == {r.run_id: r.total_rows for r in summary.collect()}
+    assert len(values) == summary.count() > 0
