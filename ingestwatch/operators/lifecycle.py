@@ -273,3 +273,64 @@ def run_error_counts(logs: DataFrame, events: DataFrame) -> DataFrame:
         F.coalesce(F.col("records"), F.lit(0)).alias("records"),
         F.coalesce(F.col("errors"), F.lit(0)).alias("errors"),
         F.coalesce(F.col("exceptions"), F.lit(0)).alias("exceptions"))
+
+
+def failed_run_last_error(logs: DataFrame, events: DataFrame) -> DataFrame:
+    """Each failed run with the last error its query logged before the run ended.
+
+    Errors and run ends are put in one order per query and hour, where each
+    end finds the error before it.  An end whose hour holds none takes the
+    last error of an earlier hour, found among one row per hour, so the
+    errors of a busy query never meet in one task.
+    """
+    runs = lifecycle_table(events).where(
+        F.col("terminated_at").isNotNull() & F.col("exception").isNotNull()).select(
+        "run_id", "query_id", failure_decision(F.col("exception")).alias("decision"),
+        "terminated_at")
+    errors = logs.where((F.col("level_no") >= 40) & F.col("query_id").isNotNull()).select(
+        "query_id", F.col("timestamp").alias("_at"), F.lit(False).alias("_end"),
+        F.struct("timestamp", "record_id", "logger_name", "message",
+                 F.col("exception.type").alias("exception_type")).alias("_error"))
+    ends = runs.select("*", F.col("terminated_at").alias("_at"), F.lit(True).alias("_end"))
+    hour = F.date_trunc("hour", "_at")
+
+    def last_before(partition: list, rows: DataFrame) -> DataFrame:
+        order = Window.partitionBy(*partition).orderBy(
+            "_at", "_end", F.col("_error.record_id")).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumn("_error", F.last("_error", ignorenulls=True).over(order)).where("_end")
+
+    in_hour = last_before(["query_id", hour], errors.unionByName(ends, allowMissingColumns=True))
+    hourly = errors.groupBy("query_id", hour.alias("_hour")).agg(
+        F.max_by("_error", F.struct("_error.timestamp", "_error.record_id")).alias("_error")).select(
+        "query_id", F.col("_error.timestamp").alias("_at"), F.lit(False).alias("_end"), "_error")
+    found = last_before(["query_id"], in_hour.unionByName(hourly, allowMissingColumns=True))
+    return found.select(
+        "run_id", "query_id", "decision", "terminated_at", "_error.record_id",
+        "_error.logger_name", "_error.message", "_error.exception_type",
+        seconds_between(F.col("terminated_at"), F.col("_error.timestamp")).alias("seconds_before"))
+
+
+def query_uptime_daily(progress: DataFrame, events: DataFrame) -> DataFrame:
+    """Seconds and share of each UTC day a query was up; overlapping runs count once.
+
+    A run without an end counts up to its latest report.  Runs are cut at
+    midnight first, so only the runs of one query and day are put in order.
+    """
+    last_reports = progress.groupBy("run_id").agg(F.max("timestamp").alias("_last"))
+    runs = (lifecycle_table(events).join(last_reports, "run_id", "left")
+            .select("run_id", "query_id", F.unix_micros("started_at").alias("_from"),
+                    F.unix_micros(F.coalesce("terminated_at", "_last")).alias("_to"))
+            .where(F.col("_from") < F.col("_to")))
+    day = 86_400_000_000
+    days = F.sequence(F.floor(F.col("_from") / day), F.floor((F.col("_to") - 1) / day))
+    cut = (runs.withColumn("_day", F.explode(days))
+           .withColumn("_from", F.greatest("_from", F.col("_day") * day))
+           .withColumn("_to", F.least("_to", (F.col("_day") + 1) * day)))
+    before = Window.partitionBy("query_id", "_day").orderBy("_from", "_to", "run_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    covered = F.greatest("_from", F.max("_to").over(before))
+    up = F.sum("_new") / 1e6
+    return (cut.withColumn("_new", F.greatest(F.col("_to") - covered, F.lit(0)))
+            .groupBy("query_id", F.date_from_unix_date(F.col("_day").cast("int")).alias("date"))
+            .agg(up.alias("up_seconds"), (up / 86400).alias("uptime"),
+                 F.count_distinct("run_id").alias("runs")))

@@ -174,6 +174,50 @@ def exception_signatures(logs: DataFrame) -> DataFrame:
         F.count_distinct("logger_name").alias("loggers"))
 
 
+#: What differs between messages of one pattern, as (regular expression, placeholder), in order.
+PATTERN_PARTS = [("[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}", "<id>"), ("[0-9]+", "<n>")]
+
+
+def log_message_patterns(logs: DataFrame) -> DataFrame:
+    """Messages that differ only in ids and numbers, with counts, loggers and sightings."""
+    pattern = F.col("message")
+    for part, placeholder in PATTERN_PARTS:
+        pattern = F.regexp_replace(pattern, part, placeholder)
+    return dedup_records(logs).groupBy(pattern.alias("pattern")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("level_no") >= ERROR, F.lit(1))).alias("errors"),
+        F.count_distinct("logger_name").alias("loggers"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"))
+
+
+def error_incidents(logs: DataFrame, gap_hours: float = 6.0) -> DataFrame:
+    """Each logger's errors grouped into incidents that ``gap_hours`` of quiet end.
+
+    Errors in one cell of time as long as the gap always belong together, so
+    they are aggregated first.  Only those cells, a few a day however many
+    errors there are, are then put in order to find the pauses.
+    """
+    gap = int(gap_hours * 3_600_000_000)
+    at = F.unix_micros("timestamp")
+    errors = dedup_records(logs.where(F.col("level_no") >= ERROR))
+    cells = errors.groupBy("logger_name", F.floor(at / gap).alias("cell")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
+        F.count(F.lit(1)).alias("errors"),
+        F.collect_set("exception.type").alias("types"))
+    order = Window.partitionBy("logger_name").orderBy("cell")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    starts = F.when(pause <= gap, F.lit(0)).otherwise(F.lit(1))
+    return (cells.withColumn("starts", starts)
+            .withColumn("incident", F.sum("starts").over(order))
+            .groupBy("logger_name", "incident")
+            .agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"),
+                 F.sum("errors").alias("errors"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("types"))))
+                 .alias("exception_types"))
+            .drop("incident"))
+
+
 # A message that may hold a printed custom_dimensions mapping: checked in
 # the JVM so only candidates reach the Python parser.
 CUSTOM_DIMENSIONS_SHAPE = r"""^\s*\{\s*['"]custom_dimensions['"]\s*:"""

@@ -172,6 +172,27 @@ def bad_time_texts(lines: DataFrame) -> DataFrame:
     return times.where(bad)
 
 
+def checked_rows(lines: DataFrame) -> DataFrame:
+    """Every line with its trip values, whether it loads, and whether a time text does not convert."""
+    def unreadable(name):
+        return _field(name).isNotNull() & parse_trip_time(_field(name)).isNull()
+
+    return classify_lines(lines.select("file_name", "line_number", "line")).select(
+        "file_name", "line_number", *trip_values(), "loaded",
+        (F.col("loaded") & (unreadable(PICKUP) | unreadable(DROPOFF))).alias("bad"))
+
+
+def file_outcomes(checked: DataFrame) -> DataFrame:
+    """Per file whether it loads (no bad row), with its log level, loaded and bad rows."""
+    counts = checked.groupBy("file_name").agg(F.count_if("loaded").alias("rows"),
+                                              F.count_if("bad").alias("bad_rows"))
+    good = F.col("bad_rows") == 0
+    return counts.select(
+        "file_name", F.when(good, "success").otherwise("error").alias("ingest_status"),
+        F.when(good, 20).otherwise(40).alias("level_no"),
+        F.when(good, F.col("rows")).otherwise(0).alias("loaded_rows"), "bad_rows")
+
+
 QUARANTINE_REASONS = ["blank", "malformed", "missing_trip_id", "bad_pickup", "bad_dropoff",
                       "dropoff_before_pickup", "negative_fare"]
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestwatch.operators import audit, lifecycle, logs, progress
+from ingestwatch.operators import audit, delivery, ingests, lifecycle, logs, progress
 from ingestwatch.session import ensure_utc, new_work_dir
 from ingestwatch.sources import sinks
-from ingestwatch.sources.tables import (LOG_RECORDS, QUERY_EVENTS, QUERY_PROGRESS, read_back,
-                                        read_table)
+from ingestwatch.sources.tables import (DELIVERY_RECORDS, DELIVERY_STATUS, INGEST_ATTEMPTS,
+                                        LOG_RECORDS, QUERY_EVENTS, QUERY_PROGRESS, read_back,
+                                        read_if_written, read_table)
 
 
 def _progress(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,6 +155,19 @@ def run_error_counts(spark, base_dir):
     return lifecycle.run_error_counts(_logs(spark, base_dir), _events(spark, base_dir))
 
 
+def failed_run_last_error(spark, base_dir):
+    return lifecycle.failed_run_last_error(_logs(spark, base_dir), _events(spark, base_dir))
+
+
+def query_uptime_daily(spark, base_dir):
+    return lifecycle.query_uptime_daily(_progress(spark, base_dir), _events(spark, base_dir))
+
+
+def ingest_run_report(spark, base_dir):
+    return ingests.ingest_run_report(read_table(spark, base_dir, INGEST_ATTEMPTS),
+                                     _progress(spark, base_dir))
+
+
 # -- application logs -------------------------------------------------------
 
 def severity_filter(spark, base_dir, min_level: int = logs.INFO):
@@ -200,6 +214,14 @@ def custom_dimension_records(spark, base_dir):
     return logs.custom_dimension_records(_logs(spark, base_dir))
 
 
+def log_message_patterns(spark, base_dir):
+    return logs.log_message_patterns(_logs(spark, base_dir))
+
+
+def error_incidents(spark, base_dir, gap_hours: float = 6.0):
+    return logs.error_incidents(_logs(spark, base_dir), gap_hours)
+
+
 # -- delivery -------------------------------------------------------------------
 
 def audit_upload(spark, base_dir, stream: str = audit.AUDIT_STREAM, table_path: str | None = None,
@@ -243,3 +265,41 @@ def log_store_delivery(spark, base_dir, store: str | None = None, batch_rows: in
     sinks.failed_records(rows, written, "record_id").write.mode("append").parquet(
         f"{work}/failed")
     return written.drop("record_ids")
+
+
+def _deliveries(spark, base_dir):
+    ensure_utc(spark)
+    return (read_table(spark, base_dir, DELIVERY_STATUS), read_table(spark, base_dir, DELIVERY_RECORDS))
+
+
+def delivery_retry_backlog(spark, base_dir):
+    return delivery.delivery_retry_backlog(*_deliveries(spark, base_dir))
+
+
+def log_delivery_reconciliation(spark, base_dir):
+    return delivery.log_delivery_reconciliation(logs.log_export(_logs(spark, base_dir)),
+                                                *_deliveries(spark, base_dir))
+
+
+def log_redelivery(spark, base_dir, send=None, work: str | None = None, batch_rows: int = 500):
+    """Send every exported record that has not reached its destination, and return those records.
+
+    ``send(destination, batch)`` delivers a batch (by default to a folder).
+    Each batch leaves a row in the table ``status`` of the folder ``work``, a
+    fresh one unless given.  A further run with the same folder leaves out
+    what arrived before and sends the records of failed batches again.
+    """
+    work = work or new_work_dir(spark, "log-redelivery")
+    due = delivery.not_arrived(logs.log_export(_logs(spark, base_dir)), *_deliveries(spark, base_dir))
+    earlier = read_if_written(spark, f"{work}/status")
+    if earlier is not None:
+        arrived = earlier.where(F.col("status") == "sent").select(
+            "destination", F.explode("record_ids").cast("bigint").alias("record_id"))
+        due = due.join(arrived, ["record_id", "destination"], "left_anti").select(*due.columns)
+    pending = f"{new_work_dir(spark, 'log-pending')}/records"
+    due.write.parquet(pending)
+    rows = read_back(pending, due)
+    statuses = sinks.deliver(rows, send or sinks.FolderDrop(f"{work}/store"), "record_id",
+                             "destination", batch_rows)
+    statuses.write.mode("append").parquet(f"{work}/status")
+    return rows

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ingestwatch.operators import trips
-from ingestwatch.plans.loads import load_checked_trips, load_trip_lines
+from ingestwatch.plans.loads import (load_by_file, load_checked_trips, load_missed_files,
+                                     load_trip_lines)
 from ingestwatch.session import ensure_utc, new_work_dir
-from ingestwatch.sources.tables import TRIP_LINES, read_back, read_table
+from ingestwatch.sources.tables import INGEST_ATTEMPTS, TRIP_LINES, read_back, read_table
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,6 +43,21 @@ def trip_quarantine(spark, base_dir):
     return read_back(f"{work}/quarantine", trips.trip_quarantine(lines))
 
 
+def trip_load_by_file(spark, base_dir):
+    """Load each landed file wholly or not at all, and return one outcome per file."""
+    work = new_work_dir(spark, "trip-files")
+    return load_by_file(spark, _lines(spark, base_dir), f"{work}/trips", f"{work}/status",
+                        f"{work}/staging")
+
+
+def trip_missed_files_load(spark, base_dir):
+    """Load the landed files that no ingest has loaded, and return their rows."""
+    work = new_work_dir(spark, "missed-files")
+    load_missed_files(spark, _lines(spark, base_dir), read_table(spark, base_dir, INGEST_ATTEMPTS),
+                      f"{work}/trips", f"{work}/status")
+    return spark.read.parquet(f"{work}/trips")
+
+
 def trip_dedup(spark, base_dir):
     return trips.trip_dedup(_lines(spark, base_dir))
 

@@ -7,6 +7,7 @@ prunes the rest.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TRIP_LINES = "trip_lines"
@@ -15,6 +16,9 @@ QUERY_EVENTS = "query_events"
 LOG_RECORDS = "log_records"
 METRIC_UPLOADS = "metric_uploads"
 STREAM_COLUMNS = "stream_columns"
+INGEST_ATTEMPTS = "ingest_attempts"
+DELIVERY_STATUS = "delivery_status"
+DELIVERY_RECORDS = "delivery_records"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -26,6 +30,14 @@ def read_back(path: str, written: DataFrame) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(path).select(*written.columns)
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before anything was written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table of the telemetry folder ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
