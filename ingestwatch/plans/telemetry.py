@@ -294,7 +294,7 @@ def log_redelivery(spark, base_dir, send=None, work: str | None = None, batch_ro
     earlier = read_if_written(spark, f"{work}/status")
     if earlier is not None:
         arrived = earlier.where(F.col("status") == "sent").select(
-            "destination", F.explode("record_ids").cast("bigint").alias("record_id"))
+            "destination", F.explode(F.col("record_ids").cast("array<bigint>")).alias("record_id"))
         due = due.join(arrived, ["record_id", "destination"], "left_anti").select(*due.columns)
     pending = f"{new_work_dir(spark, 'log-pending')}/records"
     due.write.parquet(pending)
