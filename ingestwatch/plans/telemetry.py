@@ -15,6 +15,7 @@ from ingestwatch.sources import sinks
 from ingestwatch.sources.tables import (DELIVERY_RECORDS, DELIVERY_STATUS, INGEST_ATTEMPTS,
                                         LOG_RECORDS, QUERY_EVENTS, QUERY_PROGRESS, read_back,
                                         read_if_written, read_table)
+from ingestwatch.streaming.capture import write_telemetry_tables
 
 
 def _progress(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,8 +35,11 @@ def _logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- progress reports -------------------------------------------------------
 
-def progress_capture(spark, base_dir):
-    return progress.progress_table(_progress(spark, base_dir))
+def progress_capture(spark, base_dir, folder: str | None = None):
+    """Write the progress and lifecycle tables to ``folder`` and return the progress table."""
+    folder = folder or new_work_dir(spark, "telemetry")
+    write_telemetry_tables(_progress(spark, base_dir), _events(spark, base_dir), folder)
+    return spark.read.parquet(f"{folder}/progress")
 
 
 def batch_metrics(spark, base_dir, name: str = progress.METRIC):

@@ -9,6 +9,7 @@ from ingestwatch.plans.loads import (load_by_file, load_checked_trips, load_miss
                                      load_trip_lines)
 from ingestwatch.session import ensure_utc, new_work_dir
 from ingestwatch.sources.tables import INGEST_ATTEMPTS, TRIP_LINES, read_back, read_table
+from ingestwatch.streaming.trips import store_inferred_schema
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,8 +87,14 @@ def ingest_reconciliation(spark, base_dir):
     return trips.ingest_reconciliation(_lines(spark, base_dir))
 
 
-def trip_schema_inference(spark, base_dir):
-    return trips.trip_schema_inference(_lines(spark, base_dir))
+def trip_schema_inference(spark, base_dir, schema_dir: str | None = None):
+    """Infer the schema of all landed lines and store it as the next version in ``schema_dir``."""
+    work = new_work_dir(spark, "trip-schema")
+    fields = trips.trip_schema_inference(_lines(spark, base_dir))
+    fields.write.parquet(f"{work}/fields")
+    stored = read_back(f"{work}/fields", fields)
+    store_inferred_schema(spark, stored, schema_dir or f"{work}/versions")
+    return stored
 
 
 def trip_schema_drift(spark, base_dir, known: list[str] | None = None):

@@ -1,8 +1,10 @@
 """Run totals and audit records kept current while progress reports stream in.
 
-Reports captured twice collapse in the state store on (run_id, batch_id):
-the first capture of a report is kept.  Captures of one report are
-identical copies, so the first is as good as any.
+Identical captures of a report collapse in the state store.  Captures that
+differ are all appended, marked with what decides between them: whether they
+carry the measured values, and when they were received.  Readers of the table
+take the preferred one, so a measured report wins over its unmeasured twin in
+whichever order the two arrive.
 """
 
 from __future__ import annotations
@@ -13,38 +15,25 @@ from pyspark.sql import functions as F
 from ingestwatch.operators import progress
 from ingestwatch.streaming.capture import ProgressRecorder
 
-
-def run_totals_updates(reports: DataFrame) -> DataFrame:
-    """Streaming run totals (rows, batches, means) per run."""
-    unique = reports.dropDuplicates(["run_id", "batch_id"])
-    return progress.run_totals_of(progress.with_metric(unique)).select(
-        "run_id", "query_id", "total_rows", "num_batches", "overall_avg_value",
-        "weighted_avg_value")
+#: What tells differing captures of one report apart.
+CAPTURE = ["run_id", "batch_id", "received_at", "measured"]
 
 
-def run_totals_stream(spark: SparkSession, reports: DataFrame, checkpoint: str,
-                      query_name: str, output_mode: str = "complete") -> DataFrame:
-    """Keep run totals current in the in-memory table ``query_name``; return it.
-
-    The table holds one row per run.  The query computing it is not
-    captured as telemetry of its own.
-    """
-    query = (run_totals_updates(reports).writeStream.format("memory").queryName(query_name)
-             .option("checkpointLocation", checkpoint).outputMode(output_mode)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.table(query_name)
+def distinct_captures(reports: DataFrame) -> DataFrame:
+    return (reports.withColumn("measured", progress.has_metric(F.col("observed_metrics")))
+            .dropDuplicates(CAPTURE))
 
 
-def audit_rows(reports: DataFrame, **labels) -> DataFrame:
-    unique = reports.dropDuplicates(["run_id", "batch_id"])
-    return unique.select("run_id", "batch_id", *progress.audit_fields(**labels))
+def preferred(captures: DataFrame) -> DataFrame:
+    """One row per (run_id, batch_id): a measured capture first, then the one received last."""
+    others = [c for c in captures.columns if c not in ("run_id", "batch_id")]
+    best = captures.groupBy("run_id", "batch_id").agg(
+        F.max_by(F.struct(*others), F.struct("measured", "received_at")).alias("best"))
+    return best.select("run_id", "batch_id", "best.*")
 
 
-def audit_stream(reports: DataFrame, target: str, checkpoint: str, **labels) -> ProgressRecorder:
-    """Append an audit record per report as micro-batches complete."""
-    query = (audit_rows(reports, **labels).withColumn("date", F.to_date("TimeGenerated"))
-             .writeStream.format("parquet").partitionBy("date")
+def _append(rows: DataFrame, target: str, checkpoint: str, *partition_by: str) -> ProgressRecorder:
+    query = (rows.writeStream.format("parquet").partitionBy(*partition_by)
              .option("path", target).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).outputMode("append").start())
     recorder = ProgressRecorder()
@@ -52,10 +41,35 @@ def audit_stream(reports: DataFrame, target: str, checkpoint: str, **labels) ->
     return recorder
 
 
+def measures_stream(reports: DataFrame, target: str, checkpoint: str) -> ProgressRecorder:
+    """Append the measured values of each report to ``target`` as micro-batches complete."""
+    values = progress.with_metric(distinct_captures(reports)).select(
+        *CAPTURE, "query_id", "has_metric", "cnt", "avg_value")
+    return _append(values, target, checkpoint)
+
+
+def current_run_totals(spark: SparkSession, target: str) -> DataFrame:
+    """Totals per run (rows, batches, means) over all reports streamed so far.
+
+    The table holds eight narrow columns per report, and nothing of it is
+    kept on the driver.
+    """
+    return progress.run_totals_of(preferred(spark.read.parquet(target))).select(
+        "run_id", "query_id", "total_rows", "num_batches", "overall_avg_value",
+        "weighted_avg_value")
+
+
+def audit_stream(reports: DataFrame, target: str, checkpoint: str, **labels) -> ProgressRecorder:
+    """Append an audit record per report as micro-batches complete."""
+    rows = distinct_captures(reports).select(*CAPTURE, *progress.audit_fields(**labels))
+    return _append(rows.withColumn("date", F.to_date("TimeGenerated")), target, checkpoint, "date")
+
+
 AUDIT_COLUMNS = ["run_id", "batch_id", "TotalInputRowsCount", "ProcessedInputRowsPerSecond",
                  "InputSink", "InputSources", "TimeGenerated", "Application",
                  "RequiredClusterfeature", "JobId", "JobName", "CurrentTableName"]
 
 
 def read_audit(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*AUDIT_COLUMNS)
+    """One audit record per report."""
+    return preferred(spark.read.parquet(target)).select(*AUDIT_COLUMNS)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ingestwatch.functions.text import current_user_table_name
 from ingestwatch.functions.time import parse_trip_time
 from ingestwatch.operators import trips
 from ingestwatch.operators.lifecycle import NEW_FIELD_MARKER, USER_RAISED_MARKER
@@ -260,28 +261,30 @@ GENERATIONS = "seq long, generation string"
 
 
 def full_refresh(spark: SparkSession, root: str, landing: str, table_name: str | None = None,
-                 **options) -> tuple[TripIngest, IngestResult]:
-    """Drop the trip target and reload every landed file from an empty state.
-
-    The named table is dropped from the catalog.  Output, checkpoint and
-    stored schema are replaced together: the reload runs in a fresh
-    generation folder under ``root`` holding all three, and the generation
-    log under ``root`` names it current only after the reload succeeded.
-    A new checkpoint therefore never meets old output.  Earlier generations
-    are left for the retention policy of the shared folder; nothing is
-    deleted here.
+                 **options) -> str:
+    """Replace the trip target by a reload of every landed file; return the table's name.
+
+    ``table_name`` defaults to the name made from the current user's.  Output,
+    checkpoint and stored schema are replaced together: the reload runs in a
+    fresh generation folder under ``root`` that holds all three.  After it
+    succeeded, the old table is dropped, the name stands for the new output,
+    and the generation log under ``root`` names the new folder current.  A new
+    checkpoint therefore never meets old output.  Files of earlier generations
+    are left for the retention policy of the shared folder.
     """
-    if table_name:
-        spark.sql(f"DROP TABLE IF EXISTS `{table_name}`")
+    name = table_name or spark.range(1).select(current_user_table_name()).first()[0]
     seq = time.time_ns() // 1000
     generation = f"{root.rstrip('/')}/gen-{seq}-{uuid.uuid4().hex[:8]}"
     fresh = TripIngest(landing=landing, target=f"{generation}/target",
                        checkpoint=f"{generation}/checkpoint",
                        schema_dir=f"{generation}/schema", **options)
-    result = fresh.run(spark)
+    fresh.run(spark)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    # Declared with all columns: older files lack those that appeared later.
+    spark.catalog.createTable(name, fresh.target, "parquet", read_target(spark, fresh.target).schema)
     (spark.createDataFrame([(seq, generation)], GENERATIONS).coalesce(1)
      .write.mode("append").json(f"{root.rstrip('/')}/_generations"))
-    return fresh, result
+    return name
 
 
 def current_generation(spark: SparkSession, root: str) -> TripIngest | None:
