@@ -29,14 +29,18 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub",
           "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "header"}
-#: Words in an element's class, id or role that mark it as no part of the article.
-MARKERS = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|
-        comments?|consent|contentinfo|cookies?|disqus|footer|header|login|masthead|menu|modal|nav|navbar|navigation|
-        newsletter|notices?|notifications?|pagination|popup|promos?|promotions?|related|replies|search|share|
-        sharing|sidebar|signup|social|sponsored|sponsors?|subscribe|subscription|toolbar|widgets?)(?![a-z])""",
-    re.I | re.X)
+FURNITURE = {"nav", "footer", "aside", "menu", "dialog", "header"}
+#: Names in a class, id or role that hint at text beside the article.  Page builders also give
+#: them to elements that hold the article, so the text in these elements is judged by itself.
+MARKERS = set("""ad ads advert adverts advertisement advertisements banner breadcrumb breadcrumbs consent contentinfo
+    cookie cookies footer header login masthead menu modal nav navbar navigation newsletter notice notices
+    notification notifications pagination popup promo promos promotion promotions related search share sharing
+    sidebar signup social sponsor sponsors sponsored subscribe subscription toolbar widget widgets""".split())
+#: Names of what readers wrote, which can be as long as an article.
+REPLIES = {"comment", "comments", "disqus", "replies"}
+#: Parts of a compound name that don't change its meaning, as in site-footer; has-sidebar is no sidebar.
+FILLERS = {"area", "bar", "body", "box", "links", "list", "section", "site"}
+ATTRIBUTE = re.compile(r"""([^\s"'=/<>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 
 #: Blocks of made-up pages in page order: page, 1 for main text, words, linked words, surroundings.
 LABELLED_BLOCKS = """
@@ -54,8 +58,36 @@ LABELLED_BLOCKS = """
 7 0 5 0 plain        7 0 3 3 plain        7 0 4 0 plain        7 0 8 8 plain        7 0 6 0 plain
 8 1 14 0 article     8 1 1 0 article      8 1 9 2 article      8 1 500 20 article   8 1 2 0 article
 8 1 7 3 article      8 1 40 16 article    8 1 12 6 article     8 0 11 10 article    8 1 3 0 article
+9 0 9 0 marked       9 1 85 2 marked      9 1 140 5 marked     9 0 12 11 marked     9 1 64 0 marked
+9 0 45 0 marked      9 1 300 9 marked     9 0 30 0 marked      9 0 80 74 marked     9 1 60 3 marked
+10 0 38 2 marked     10 1 11 0 article    10 1 120 3 article   10 0 8 0 marked      10 1 70 0 article
+10 0 25 1 marked     10 0 150 140 marked  10 1 75 1 marked     10 0 3 0 marked
+11 0 5 5 plain       11 1 7 0 plain       11 1 90 0 plain      11 1 3 0 plain       11 1 55 0 plain
+11 1 12 0 plain      11 1 62 0 plain      11 1 5 0 plain       11 1 110 4 plain     11 0 6 6 plain
+12 1 6 0 plain       12 1 52 0 plain      12 1 20 0 plain      12 1 75 2 plain      12 1 4 0 plain
+12 1 95 0 plain      12 0 9 7 plain       12 0 5 0 plain
+13 0 3 0 plain       13 0 12 0 plain      13 0 6 0 plain       13 0 20 0 plain      13 0 9 1 plain
+13 0 15 0 plain      13 0 2 0 plain       13 0 25 0 plain      13 0 7 0 plain       13 0 11 0 plain
+14 1 8 0 article     14 1 90 1 article    14 0 35 0 marked
+15 1 9 0 plain       15 1 130 2 plain     15 0 28 0 marked
+16 1 66 0 article    16 0 14 0 marked     16 1 80 0 article    16 0 40 1 marked
 """
-FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "furniture", "article"]
+FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "furniture", "marked",
+            "article"]
+
+
+def marking(attributes: str) -> str:
+    """The surroundings that an element's class, id and role name: furniture, marked or none."""
+    found = ""
+    for name, *values in ATTRIBUTE.findall(attributes):
+        if name.lower() in ("class", "id", "role"):
+            for token in "".join(values).lower().split():
+                parts = {part for part in re.split("[-_]+", token) if part and not part.isdigit()} - FILLERS
+                if parts and parts <= REPLIES:
+                    return "furniture"
+                if parts and parts <= MARKERS:
+                    found = "marked"
+    return found
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, str]]:
@@ -85,7 +117,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, str]]:
             in_link = 0 if found["end"] else 1
         if tag == "br":
             parts.append(" ")
-        marked = tag and not found["end"] and MARKERS.search(found["attributes"])
+        marked = "" if not tag or found["end"] else marking(found["attributes"])
         if not tag or tag == "br" or tag in INLINE and not marked and not any(tag == t for t, _ in around[1:]):
             continue
         close()
@@ -95,14 +127,22 @@ def text_blocks(page: str) -> list[tuple[str, int, int, str]]:
                 del around[opened:]
         elif tag not in VOID:
             kind = around[-1][1]
-            if kind != "furniture" and tag not in ("body", "html"):
-                if marked or tag in FURNITURE and not (tag == "header" and kind == "article"):
+            if tag == "main":
+                kind = "article"
+            elif kind != "furniture" and tag not in ("body", "html"):
+                if tag in FURNITURE and not (tag == "header" and kind == "article"):
                     kind = "furniture"
-                elif tag in ("article", "main"):
+                elif marked or tag == "form":  # a form may hold the whole page
+                    kind = marked or "marked"
+                elif tag == "article":
                     kind = "article"
             if tag not in ("p", "li") or marked:
                 around.append((tag, kind))
     close()
+    # Where most of the running text is marked, the marks are on what holds the article.
+    running = [(words - links, kind) for _, words, links, kind in blocks if kind != "furniture"]
+    if 2 * sum(words for words, kind in running if kind == "marked") > sum(words for words, _ in running):
+        blocks = [(*block, "plain" if kind == "marked" else kind) for *block, kind in blocks]
     return blocks
 
 
@@ -110,7 +150,7 @@ def block_features(blocks: list[tuple[int, int, str]]) -> list[list[float]]:
     """Feature rows of the (words, linked words, surroundings) of a page's blocks."""
     own = [(float(words), links / max(words, 1)) for words, links, _ in blocks]
     none = (0.0, 0.0)
-    return [[*now, *before, *after, float(kind == "furniture"), float(kind == "article")]
+    return [[*now, *before, *after, *(float(kind == k) for k in FEATURES[6:])]
             for now, before, after, (_, _, kind)
             in zip(own, [none, *own], [*own[1:], none], blocks)]
 

@@ -28,6 +28,29 @@ def test_main_text(spark):
     assert main_text.extract_main_text(pages.where("false")).count() == 0
 
 
+@pytest.fixture(scope="module")
+def tree(spark):
+    return main_text.train_tree(spark)
+
+
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content has-sidebar">', '<div class="elementor-widget">', '<div id="main" class="no-sidebar">',
+    '<div class="widget">', "<section id=banner>", '<form id="search">', '<div class="sidebar"><article>',
+    '<div class="comments"><main>', "<div data-note='class=\"comments\"'>"])
+def test_articles_in_marked_elements(tree, wrapper):
+    long = " ".join(["word"] * 90) + "."
+    page = f"""<nav><a href="/">Home</a></nav>{wrapper}<div class="entry-header"><h1>The title of it</h1></div>
+        <p>{long}</p><p>A short one.</p><p>{long}</p>"""
+    assert main_text.main_text(page, tree) == f"The title of it {long} A short one. {long}"
+
+
+def test_long_paragraphs_in_marked_parts(tree):
+    long, notice = " ".join(["word"] * 90) + ".", "We use cookies on this site."
+    page = f"""<article><p>{long}</p><div class="widget"><p>{long}</p></div><div class="cookie-notice">{notice}</div>
+        <p>{long}</p><ol class="comment-list"><li><article>{long}</article></ol></article><div class="site-footer">Us</div>"""
+    assert main_text.main_text(page, tree) == " ".join([long] * 3)
+
+
 def arc(version: str, records: list[tuple[str, bytes]], names: bool = True) -> bytes:
     """A made-up ARC file."""
     fields = archives.FIELDS[version]
