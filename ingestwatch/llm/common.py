@@ -38,13 +38,17 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, held_out_shar
     """At most ``limit`` labelled training texts: (doc_id, text, label), in a fixed pseudo-random order.
 
     Rows of the held-out shard, null labels and null ids are left out; a doc_id
-    labelled twice counts once, with the larger label.
+    labelled twice counts once, with the larger label, and of several texts with
+    one doc_id the one with the smallest hash is taken.
     """
     chosen = (labels.where(F.col(label).isNotNull() & (shard("doc_id", shards) != held_out_shard))
               .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id")
+    # Each task reduces its texts first, so an id on very many rows moves one text a task.
+    one = F.min(F.struct(F.xxhash64("text"), "text"))["text"]
+    return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(one.alias("text")).select(
+        "doc_id", "text", "label")
 
 
 def map_texts(df: DataFrame, make: Callable[[], Callable], schema: str | StructType) -> DataFrame:

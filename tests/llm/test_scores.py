@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ingestwatch.llm import quality, toxicity
-from ingestwatch.llm.common import boxed, shard
+from ingestwatch.llm.common import boxed, labelled_texts, shard
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +56,12 @@ def test_training_without_labels(odd_docs, made_up_labels):
     none = made_up_labels[1].where("false")
     assert not toxicity.learn_lexicon(odd_docs, none).weights
     assert not quality.train_quality(odd_docs, none).any()
+
+
+def test_an_id_on_many_rows_trains_once(spark):
+    docs = spark.range(3000).selectExpr("least(id, 5) AS doc_id", "concat('text ', id) AS text")
+    labels = spark.range(10).selectExpr("id AS doc_id", "1 AS toxic")
+    first, again = (sorted(labelled_texts(rows, labels, "toxic", -1, 4, 100).collect())
+                    for rows in (docs, docs.repartition(7)))
+    assert [r.doc_id for r in first] == list(range(6))
+    assert first == again
