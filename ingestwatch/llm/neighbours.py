@@ -23,7 +23,7 @@ SAMPLE = 32_768
 #: Rows in the leaves a query reaches, over all trees, as a share of the sample.  Vectors that
 #: lie in clusters need far less; those spread evenly in many dimensions need this much.
 REACH = 1.0
-#: Vectors of one leaf compared at once; larger leaves are dealt out in parts.
+#: Vectors of one leaf, and queries that reach it, compared at once; more are dealt out in parts.
 PART = 8_192
 
 
@@ -102,6 +102,12 @@ def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(F.size("vector") == (lengths["n"] if lengths else 0))
 
 
+def dealt(vectors: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
+    """``vectors`` in ``parts`` numbered by ``own``, each row once for every part of the other side."""
+    return (vectors.withColumn(own, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)))
+            .withColumn(other, F.explode(F.expr(f"sequence(0L, {other_parts - 1}L)"))))
+
+
 def nearest(table: DataFrame, queries, neighbours: int = 10, key: str = "vec_id",
             vector: str = "embedding") -> DataFrame:
     """The nearest vectors found for each row that the condition ``queries`` (on vec_id) picks.
@@ -160,10 +166,12 @@ def nearest(table: DataFrame, queries, neighbours: int = 10, key: str = "vec_id"
     known_width = known.shape[1]
     schema = "tree int, leaf long, vec_id long, vector array<double>"
     parts = max(1, index.count() * LEAF // (len(sample) * PART))
-    filed = index.mapInPandas(file, schema).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
-    asked = (rows.where(queries).mapInPandas(ask, schema)
-             .withColumn("part", F.explode(F.expr(f"sequence(0L, {parts - 1}L)"))))
-    place = ["tree", "leaf", "part"]
+    # All queries may reach the same leaf, so their number alone sets their parts.
+    asking = rows.where(queries)
+    query_parts = max(1, -(-asking.count() // PART))
+    filed = dealt(index.mapInPandas(file, schema), "part", parts, "query_part", query_parts)
+    asked = dealt(asking.mapInPandas(ask, schema), "query_part", query_parts, "part", parts)
+    place = ["tree", "leaf", "part", "query_part"]
     found = asked.groupBy(place).cogroup(filed.groupBy(place)).applyInPandas(compare, result)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))

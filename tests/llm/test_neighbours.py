@@ -43,3 +43,23 @@ def test_odd_vectors(spark):
     few = neighbours.nearest(table.where("vec_id IN (0, 1, 2)"), F.col("vec_id") == 0)
     assert [r.vec_id for r in few.orderBy("rank").collect()] == [1, 2]
     assert neighbours.nearest(table.where("false"), F.lit(True)).count() == 0
+
+
+def test_parts_of_queries_and_candidates_all_meet(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    rows = [(i, draw.standard_normal(4).tolist() if i % 10 else [1.0, 2.0, 3.0, 4.0]) for i in range(600)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = neighbours.nearest(table, F.col("vec_id") % 10 == 0).collect()
+    asked, deal = [], neighbours.dealt
+
+    def watched(vectors, own, *parts):
+        found = deal(vectors, own, *parts)
+        if own == "query_part":
+            asked.append(found)
+        return found
+
+    monkeypatch.setattr(neighbours, "dealt", watched)
+    monkeypatch.setattr(neighbours, "PART", 20)
+    assert sorted(neighbours.nearest(table, F.col("vec_id") % 10 == 0).collect()) == sorted(whole)
+    together = asked[0].groupBy("tree", "leaf", "part", "query_part").count().agg(F.max("count")).first()[0]
+    assert together < 40  # of 60 equal queries
