@@ -19,7 +19,7 @@ from ingestwatch.llm.common import documents, stored
 MIN_DOCS, ADDED, LISTED = 30, 5, 50
 SCALE = 1_000_000_000
 #: Text counted at once, in bytes (a longer one is taken whole), counts a task holds, and shares compared at once.
-CHUNK, ROWS, CELLS = 1 << 22, 1 << 21, 1 << 21
+CHUNK, ROWS, CELLS = 1 << 22, 1 << 21, 1 << 16
 #: Bytes of the longest term that is packed into words.
 PACKED = 16
 
@@ -200,7 +200,8 @@ def distances(shares: DataFrame, totals: DataFrame) -> DataFrame:
     The terms of a language are dealt into parts of bounded size; each part
     gets one more row for every source, with the share of a term it lacks.
     """
-    parts = F.ceil((F.col("terms") * F.col("sources") + 1) / CELLS)
+    # A part has as many terms as sources at least, or its sums would outnumber its shares.
+    parts = F.ceil((F.col("terms") * F.col("sources") + 1) / F.greatest(F.lit(CELLS), F.col("sources") ** 2))
     dealt = shares.select("lang", F.pmod(F.xxhash64("term"), parts).alias("part"), "source", "term", "p")
     absent = totals.select("lang", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "source",
                            F.lit(None).cast("string").alias("term"), F.coalesce(share("0", "total"), F.lit(0)).alias("p"))
