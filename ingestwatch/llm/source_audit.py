@@ -19,7 +19,7 @@ from ingestwatch.llm.common import documents, stored
 MIN_DOCS, ADDED, LISTED = 30, 5, 50
 SCALE = 1_000_000_000
 #: Text counted at once, in bytes (a longer one is taken whole), counts a task holds, and shares compared at once.
-CHUNK, ROWS, CELLS = 1 << 22, 1 << 21, 1 << 16
+CHUNK, ROWS, CELLS = 1 << 22, 1 << 20, 1 << 16
 #: Bytes of the longest term that is packed into words.
 PACKED = 16
 
