@@ -39,10 +39,10 @@ def level_label(level_no: Column) -> Column:
 def level_name_agrees(level_name: Column, level_no: Column) -> Column:
     """Whether a written level name matches its number.
 
-    The name is trimmed and upper-cased; 'WARN' also stands for WARNING and
+    The name is trimmed of white space and upper-cased; 'WARN' also stands for WARNING and
     'LEVEL <n>' for numbers without a standard name.
     """
-    written = F.upper(F.trim(level_name))
+    written = F.upper(F.regexp_replace(level_name, r"^\s+|\s+$", ""))
     label = level_label(level_no)
     standard = level_no.isin(list(LEVEL_NAMES))
     other = F.concat(F.lit("LEVEL "), level_no.cast("string"))

@@ -59,6 +59,21 @@ def log_delivery_reconciliation(exported: DataFrame, status: DataFrame,
         F.count(F.when(sent > 1, F.lit(1))).alias("repeated"))
 
 
+def log_delivery_delay(exported: DataFrame, status: DataFrame, records: DataFrame) -> DataFrame:
+    """Per destination and day how long exported records took to arrive, and how many took over an hour."""
+    sent = (status.where(F.col("status") == "sent").groupBy("batch_id", "destination")
+            .agg(F.min("attempted_at").alias("sent_at")))
+    arrived = (records.select("batch_id", "record_id").join(sent, "batch_id")
+               .groupBy("record_id", "destination").agg(F.min("sent_at").alias("sent_at")))
+    delay = (F.unix_micros("sent_at") - F.unix_micros("timestamp")) / 1e6
+    delays = exported.select("record_id", "destination", "date", "timestamp").join(
+        arrived, ["record_id", "destination"]).withColumn("delay", delay)
+    return delays.groupBy("destination", "date").agg(
+        F.count(F.lit(1)).alias("delivered"), F.avg("delay").alias("mean_delay_seconds"),
+        F.percentile_approx("delay", 0.95, 10_000).alias("p95_delay_seconds"),
+        F.max("delay").alias("max_delay_seconds"), F.count_if(F.col("delay") > 3600).alias("late_records"))
+
+
 def not_arrived(exported: DataFrame, status: DataFrame, records: DataFrame) -> DataFrame:
     """The exported rows that no batch has brought to their destination."""
     arrived = record_attempts(status, records).where("sent").select("record_id", "destination")

@@ -106,6 +106,30 @@ def write_log_export(rows: DataFrame, path: str) -> None:
      .write.mode("append").partitionBy("destination", "date").parquet(path))
 
 
+def silent_loggers(logs: DataFrame, as_of_micros: int | None = None) -> DataFrame:
+    """Loggers that have been silent for longer than between any two of their records.
+
+    ``as_of_micros`` (microseconds since 1970 UTC) defaults to the time of the
+    latest record.  Pauses are taken within each day first and then between
+    days, so a busy logger is spread over its days.
+    """
+    if as_of_micros is None:
+        as_of_micros = logs.agg(F.max(F.unix_micros("timestamp"))).first()[0] or 0
+    at = F.unix_micros("timestamp")
+    records = dedup_records(logs.where(at <= as_of_micros)).select(
+        "logger_name", F.to_date("timestamp").alias("date"), at.alias("at"))
+    day = Window.partitionBy("logger_name", "date").orderBy("at")
+    days = records.withColumn("pause", F.col("at") - F.lag("at").over(day)).groupBy("logger_name", "date").agg(
+        F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.max("at").alias("last"), F.max("pause").alias("pause"))
+    between = F.col("first") - F.lag("last").over(Window.partitionBy("logger_name").orderBy("date"))
+    loggers = days.withColumn("between", between).groupBy("logger_name").agg(
+        F.sum("n").alias("records"), F.max("last").alias("last"), F.max(F.greatest("pause", "between")).alias("pause"))
+    silence = F.lit(as_of_micros) - F.col("last")
+    return loggers.where(silence > F.col("pause")).select(
+        "logger_name", "records", F.timestamp_micros("last").alias("last_seen"),
+        (F.col("pause") / 1e6).alias("longest_pause_seconds"), (silence / 1e6).alias("silent_seconds"))
+
+
 def error_rate_by_logger(logs: DataFrame) -> DataFrame:
     """Per logger and UTC hour: records, errors, exceptions and error rate."""
     records = dedup_records(logs)
@@ -248,7 +272,10 @@ def _read_dimensions(message: str):
         return (False, None, None, None)
 
     def number(v):
-        return float(v) if isinstance(v, (int, float)) else None
+        try:
+            return float(v) if isinstance(v, (int, float)) else None
+        except OverflowError:  # a whole number beyond every double
+            return None
 
     def text(v):
         return v if isinstance(v, str) else (None if v is None else str(v))

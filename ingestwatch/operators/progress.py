@@ -10,7 +10,7 @@ observation, then the one received last.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestwatch.functions.text import TABLE_SUFFIX, current_user_table_name, sanitize_identifier
@@ -352,3 +352,43 @@ def capture_delay(progress: DataFrame, late_seconds: float = LATE_CAPTURE_SECOND
         F.avg(delay).alias("avg_delay_seconds"),
         F.max(delay).alias("max_delay_seconds"),
         F.count(F.when(delay > F.lit(late_seconds), F.lit(1))).alias("late_captures"))
+
+
+def commit_log(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """(query_id, batch_id, committed_at) of the batches that a checkpoint lists as committed."""
+    commits = spark.read.format("binaryFile").load(f"{checkpoint.rstrip('/')}/commits").select(
+        F.element_at(F.split("path", "/"), -1).try_cast("long").alias("batch_id"),
+        F.col("modificationTime").alias("committed_at"))
+    query_id = spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
+    return commits.where("batch_id IS NOT NULL").select(F.lit(query_id).alias("query_id"), "batch_id", "committed_at")
+
+
+def progress_capture_gaps(commits: DataFrame, reports: DataFrame) -> DataFrame:
+    """Runs of committed batches whose progress reports were never captured.
+
+    Missed batches are joined to gaps within blocks of batch ids first, so a
+    query that missed very many isn't sorted in one task.
+    """
+    reports = reports.select("query_id", "batch_id", "timestamp", "received_at").distinct()
+    covers = ["query_id", "batch_id"]
+    missed = (commits.select(*covers, "committed_at").distinct().alias("c")
+              .join(reports.alias("r"), (F.col("c.query_id") == F.col("r.query_id"))
+                    & (F.col("c.batch_id") == F.col("r.batch_id")) & (F.col("r.timestamp") <= F.col("c.committed_at"))
+                    & (F.col("c.committed_at") <= F.col("r.received_at")), "left_anti")
+              .groupBy(*covers).agg(F.min("committed_at").alias("first_at"), F.max("committed_at").alias("last_at")))
+    block = F.floor(F.col("batch_id") / RUNNING_BLOCK).alias("block")
+    within = F.row_number().over(Window.partitionBy("query_id", "block").orderBy("batch_id"))
+
+    def gaps(rows: DataFrame, first: str, last: str, *by: str) -> DataFrame:
+        return rows.groupBy("query_id", *by).agg(
+            F.min(first).alias("first_batch_id"), F.max(last).alias("last_batch_id"),
+            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")).drop(*by)
+
+    parts = gaps(missed.select("*", block).withColumn("run", F.col("batch_id") - within), "batch_id", "batch_id", "block", "run")
+    order = Window.partitionBy("query_id").orderBy("first_batch_id")
+    opens = F.coalesce(F.col("first_batch_id") > F.lag("last_batch_id").over(order) + 1, F.lit(True))
+    joined = gaps(parts.withColumn("opens", opens.cast("int")).withColumn("gap", F.sum("opens").over(order)),
+                  "first_batch_id", "last_batch_id", "gap")
+    return joined.select("query_id", "first_batch_id", "last_batch_id",
+                         (F.col("last_batch_id") - F.col("first_batch_id") + 1).alias("missed_batches"),
+                         F.col("first_at").alias("first_committed_at"), F.col("last_at").alias("last_committed_at"))

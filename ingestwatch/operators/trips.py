@@ -12,6 +12,9 @@ to six digits); anything else is null, or a failure in strict mode.
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,24 +62,29 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^\s*$")
 
 
-def stands_alone(line: Column) -> Column:
-    """Whether nothing follows the first JSON value of a line.
+#: Key of the mark that follows a framed text.
+END = "_end"
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
 
-    The parser stops after that value.  Only a line with more text after some
-    closing brace is parsed again, inside an array, which must hold one value.
+def framed(text: Column) -> Column:
+    """``text`` as the first element of a JSON array whose second holds a mark made from the text.
+
+    The parser stops after the first complete value, so it would read past
+    anything that follows.  In the frame it meets the mark, as the second and
+    last element, only if the text is exactly one JSON value.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>")
-    return ~line.rlike(r"\}\s*\S") | F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
 
 
-def is_json_object(line: Column) -> Column:
-    """Whether the line is one JSON object (malformed and non-object lines are not)."""
-    return F.json_object_keys(line).isNotNull() & stands_alone(line)
+def frame_holds(parsed: Column, end: Column, text: Column) -> Column:
+    """Whether a parsed frame shows ``text`` to be one JSON value; ``end`` is the mark that was read."""
+    return F.coalesce((F.size(parsed) == 2) & (end == F.xxhash64(text)), F.lit(False))
 
 
-def is_text(line: Column, name: str) -> Column:
-    """Whether a top-level field of a line isn't a number, boolean, array or object."""
-    return ~line.rlike(rf'(?<!\\)"{name}"\s*:\s*[-\dtf\[{{]')
+def text_of(value: Column) -> Column:
+    """The text of a JSON string, read as a variant; null for any other kind."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def parse_once(df: DataFrame) -> DataFrame:
@@ -90,48 +98,59 @@ def parse_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
-CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(TRIP_TEXT_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"}
-#: Declared text fields at the top level: a value of another JSON kind is null.
-TEXT_FIELDS = [name for name, kind in TRIP_FIELDS if kind == T.StringType()]
+def _line_schema(known: list[str]) -> T.ArrayType:
+    """Declared fields; texts and fields outside ``known`` are read as variants, which keep their kind."""
+    def read_as(kind: T.DataType) -> T.DataType:
+        if isinstance(kind, T.StructType):
+            return T.StructType([T.StructField(f.name, read_as(f.dataType)) for f in kind.fields])
+        return T.VariantType() if kind == T.StringType() else kind
+
+    fields = [T.StructField(name, read_as(kind) if name in known else T.VariantType()) for name, kind in TRIP_FIELDS]
+    return T.ArrayType(T.StructType([*fields, T.StructField(END, T.LongType())]))
 
 
-def classify_lines(lines: DataFrame, only_loaded: bool = False) -> DataFrame:
-    """Add ``blank``, ``loaded`` and the parsed struct ``_t`` to each line.
+def _value(read: Column, kind: T.DataType) -> Column:
+    """A field's value from what was read of it: a text of another JSON kind is null."""
+    if isinstance(kind, T.StructType):
+        return F.when(read.isNotNull(), F.struct(*[_value(read[f.name], f.dataType).alias(f.name) for f in kind.fields]))
+    return text_of(read) if kind == T.StringType() else read
 
-    Each line is parsed once.  A line that parses cleanly is a JSON object;
-    only lines the parser flags (malformed, or an object with a badly typed
-    field) are checked again for being an object.  With ``only_loaded`` the
-    lines that are not JSON objects are dropped before the fence.
+
+def classify_lines(lines: DataFrame, only_loaded: bool = False, known: list[str] | None = None) -> DataFrame:
+    """Add ``blank``, ``loaded``, ``new_fields`` and the parsed struct ``_t`` to each line.
+
+    Each line is parsed once.  It loads if it is exactly one JSON object.
+    ``_t`` holds the fields of ``known`` (all declared ones by default), and
+    ``new_fields`` names the other declared fields that the line carries.
+    With ``only_loaded`` all other lines are dropped.
     """
-    parsed = lines.withColumn("blank", is_blank(F.col("line"))).withColumn(
-        "_p", F.from_json("line", _PARSE_SCHEMA, _PARSE_OPTIONS))
-    flagged = F.col("_p").getField(CORRUPT).isNotNull()
-    line = F.col("line")
-    loaded = (~F.col("blank") & F.col("_p").isNotNull() & stands_alone(line)
-              & (~flagged | F.json_object_keys(line).isNotNull()))
-    marked = parse_once(parsed).withColumn("loaded", loaded)
+    known = TRIP_FIELD_NAMES if known is None else known
+    line, parsed = F.col("line"), F.col("_p")
+    first = F.get(parsed, F.lit(0))
+    marked = parse_once(lines.withColumn("blank", is_blank(line)).withColumn(
+        "_p", F.from_json(framed(line), _line_schema(known), JSON_OPTIONS)))
+    loaded = ~F.col("blank") & first.isNotNull() & frame_holds(parsed, F.get(parsed, F.lit(1))[END], line)
+    marked = marked.withColumn("loaded", F.coalesce(loaded, F.lit(False)))
     if only_loaded:
         marked = marked.where("loaded")
-    values = F.col("_p")
-    for name in TEXT_FIELDS:
-        values = values.withField(name, F.when(is_text(line, name), F.col("_p").getField(name)))
-    return parse_once(marked.withColumn("_t", F.when(F.col("loaded"), values)).drop("_p"))
+    values = [_value(first[name], kind).alias(name) for name, kind in TRIP_FIELDS if name in known]
+    new = [F.when(first[name].isNotNull(), name) for name in TRIP_FIELD_NAMES if name not in known]
+    return parse_once(marked.withColumn("_t", F.when(F.col("loaded"), F.struct(*values))).withColumn(
+        "new_fields", F.array_compact(F.array(*new)) if new else F.array().cast("array<string>")).drop("_p"))
 
 
 def _field(name: str) -> Column:
     return F.col("_t").getField(name)
 
 
-def trip_values(strict: bool = False) -> list[Column]:
-    """The declared trip fields of a classified line, timestamps converted.
+def trip_values(strict: bool = False, fields: list[str] | None = None) -> list[Column]:
+    """The declared trip fields of a classified line (or some of them), timestamps converted.
 
     In strict mode a pickup or dropoff text that does not convert fails the
     query instead of becoming null; missing keys and JSON nulls stay null.
     """
     out = []
-    for name in TRIP_FIELD_NAMES:
+    for name in TRIP_FIELD_NAMES if fields is None else fields:
         value = _field(name)
         if name in (PICKUP, DROPOFF):
             parsed = parse_trip_time(value)
@@ -248,6 +267,74 @@ def trip_dedup(lines: DataFrame) -> DataFrame:
                           for c in TRIP_COLUMNS])
 
 
+def trip_day_completeness(lines: DataFrame, percent: float = 99) -> DataFrame:
+    """Per UTC pickup day when ``percent`` of its trips had arrived.
+
+    A trip arrives with its first copy.  Trips are counted per day and arrival
+    time before they are summed up in order, so no task sees a day's trips.
+    """
+    rows = trip_rows(lines, keep=["file_modified"]).where(F.col("trip_id").isNotNull())
+    firsts = rows.groupBy("trip_id").agg(F.min_by(F.struct(PICKUP), arrival_order())[PICKUP].alias("pickup"),
+                                         F.min("file_modified").alias("arrival"))
+    arrivals = (firsts.where(F.col("pickup").isNotNull())
+                .groupBy(F.to_date("pickup").alias("pickup_date"), "arrival").agg(F.count(F.lit(1)).alias("n")))
+    day = Window.partitionBy("pickup_date")
+    summed = (arrivals.withColumn("trips", F.sum("n").over(day))
+              .withColumn("arrived", F.sum("n").over(day.orderBy("arrival"))))
+    midnight = F.date_add("pickup_date", 1).cast("timestamp")
+    return summed.groupBy("pickup_date").agg(
+        F.max("trips").alias("trips"), F.min("arrival").alias("first_arrival"),
+        F.min(F.when(F.col("arrived") * 100 >= F.col("trips") * F.lit(percent), F.col("arrival"))).alias("complete_at"),
+        F.max("arrival").alias("last_arrival")).withColumn(
+        "delay_hours", seconds_between(F.col("complete_at"), midnight) / F.lit(3600.0))
+
+
+def trip_repeated_loads(lines: DataFrame, attempts: DataFrame) -> DataFrame:
+    """File contents that were loaded more than once, with the surplus rows.
+
+    Two files have the same content if they have as many lines with the same
+    two sums of line hashes; the sums are taken line by line in any order, so
+    a large file is spread over many tasks.
+    """
+    def digest(seed: int) -> Column:
+        return F.sum(F.xxhash64(F.lit(seed), "line_number", "line").cast("decimal(20,0)"))
+
+    files = classify_lines(lines.select("file_name", "file_modified", "line_number", "line")).groupBy("file_name").agg(
+        F.min("file_modified").alias("file_modified"), F.count(F.lit(1)).alias("n"), digest(1).alias("one"),
+        digest(2).alias("two"), F.count_if("loaded").alias("rows"))
+    loads = (attempts.dropDuplicates(["record_id"]).select(F.explode(F.array_distinct("files")).alias("file_name"))
+             .groupBy("file_name").agg(F.count(F.lit(1)).alias("loads")))
+    contents = files.join(loads, "file_name", "left").groupBy("n", "one", "two").agg(
+        F.min(F.struct("file_modified", "file_name"))["file_name"].alias("file_name"),
+        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("loads"), F.lit(0)).alias("loads"), F.max("rows").alias("rows"))
+    return contents.where("loads > 1 AND rows > 0").select(
+        "file_name", "files", "loads", "rows", (F.col("rows") * (F.col("loads") - 1)).alias("surplus_rows"))
+
+
+def trip_rescued_values(lines: DataFrame) -> DataFrame:
+    """Every value of a landed line that its loaded row does not hold, as JSON text with the reason."""
+    loaded = classify_lines(lines.select("file_name", "line_number", "line"), only_loaded=True)
+    row = F.struct(*trip_values()).alias("row")
+    entries = parse_once(loaded.select("file_name", "line_number", row, F.map_entries(F.from_json(
+        "line", "map<string,variant>", JSON_OPTIONS)).alias("entries")))
+    values = entries.select("file_name", "line_number", "row", F.inline("entries")).where(
+        F.schema_of_variant("value") != "VOID")
+    held = F.lit(False)
+    for name, kind in TRIP_FIELDS:
+        column = F.col("row")[name]
+        if isinstance(kind, T.StructType):
+            inner = F.map_entries(F.try_variant_get("value", "$", "map<string,variant>"))
+            lacking = [F.when(column[f.name].isNull(), f.name) for f in kind.fields]
+            filled = F.array_except(F.array(*[F.lit(f.name) for f in kind.fields]), F.array(*lacking))
+            values_of = F.transform(F.filter(inner, lambda e: F.schema_of_variant(e["value"]) != "VOID"),
+                                    lambda e: e["key"])
+            column = F.when(column.isNotNull() & (F.size(F.array_except(values_of, filled)) == 0), F.lit(True))
+        held = held | ((F.col("key") == name) & column.isNotNull())
+    reason = F.when(F.col("key").isin(TRIP_FIELD_NAMES), "not_converted").otherwise("undeclared")
+    return values.where(~held).select("file_name", "line_number", F.col("key").alias("field"),
+                                      reason.alias("reason"), F.to_json("value").alias("value"))
+
+
 def trip_file_counts(lines: DataFrame) -> DataFrame:
     """Per landed file: lines, blank, malformed and loaded lines, failed times."""
     classified = classify_lines(lines.select("file_name", "file_modified", "line"))
@@ -342,64 +429,74 @@ def ingest_reconciliation(lines: DataFrame) -> DataFrame:
 
 # -- schemas of landed lines ---------------------------------------------------
 
-def nesting_depth(lines: DataFrame) -> int:
-    """How many objects deep the deepest field of any line lies."""
-    schema = F.regexp_replace(F.schema_of_variant(F.try_parse_json("line")), r"`(?:[^`]|``)*`", "")
-    depth = F.aggregate(
-        F.regexp_extract_all(schema, F.lit(r"(\w+<|>)")), F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
-        lambda at, mark: F.struct(
-            (at["now"] + F.when(mark == ">", -1).otherwise(1)).alias("now"),
-            F.greatest(at["most"], at["now"] + F.when(mark == ">", 0).otherwise(1)).alias("most")),
-        lambda at: at["most"])
-    return max(lines.agg(F.max(depth)).first()[0] or 1, 1)
-
-
-def _kind(value: Column) -> Column:
-    """JSON kind of a variant value: int, frac, big, bool, str, null, obj or other."""
-    s = F.schema_of_variant(value)
-    return (F.when(s == "BIGINT", F.lit("int"))
-            .when(s.rlike(r"^DECIMAL\((19|[2-9]\d),0\)$"), F.lit("big"))
-            .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("frac"))
-            .when(s == "BOOLEAN", F.lit("bool"))
-            .when(s == "STRING", F.lit("str"))
-            .when(s == "VOID", F.lit("null"))
-            .when(s.startswith("OBJECT"), F.lit("obj"))
-            .otherwise(F.lit("other")))
-
-
-def _entry(key: Column, value: Column) -> Column:
-    """A (key, value, kind) entry; the kind is worked out once per value."""
-    return F.struct(key.alias("key"), value.alias("value"), _kind(value).alias("kind"))
-
-
-def _children(entries: Column) -> Column:
-    """The entries one level below the object entries of ``entries``."""
-    objects = F.filter(entries, lambda e: e["kind"] == "obj")
-    return F.flatten(F.transform(objects, lambda e: F.transform(
-        F.map_entries(F.try_variant_get(e["value"], "$", "map<string,variant>")),
-        lambda c: _entry(F.concat_ws(".", e["key"], c["key"]), c["value"]))))
-
-
-def leaf_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per leaf field of every JSON-object line: ``keep`` columns, field, kind.
-
-    Nested objects count as their leaf fields, named by dotted path; a key
-    with a null value still counts as present.  Each line is parsed once;
-    every nesting level is its own column, computed once from the level
-    above, and all leaves come out of one explode.
+#: Decimals other than whole numbers beyond 64 bits: their digits don't matter.
+FRACTION = r"DECIMAL\((?!(?:19|[2-9]\d),0\))\d+,\d+\)"
+
+
+def plain_shape(shape: Column) -> Column:
+    """A shape without the digits of its decimals; one with quoted names, which could hold any text, stays as it is."""
+    return F.when(shape.contains("`"), shape).otherwise(F.regexp_replace(shape, FRACTION, "DOUBLE"))
+
+
+def line_shapes(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` and ``shape`` of every line that is one JSON object: its fields and their kinds, as type text.
+
+    Lines of one source share few shapes, so later steps work on those
+    instead of lines.  Of a repeated key the last value counts.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # A whole number written with a fraction stays one: its last zeros are turned into a five.
+    text = F.regexp_replace("line", r"(\d{18}\.)0+(?!\d)", "$15")
+    parsed = parse_once(lines.where(~is_blank(F.col("line"))).select(*keep, text.alias("line")).withColumn(
+        "_v", F.from_json(framed(F.col("line")), "array<variant>", JSON_OPTIONS)))
+    end = F.try_variant_get(F.get("_v", F.lit(1)), f"$.{END}", "long")
+    shape = F.schema_of_variant(F.get("_v", F.lit(0)))
+    shapes = parse_once(parsed.where(frame_holds(F.col("_v"), end, F.col("line"))).select(*keep, shape.alias("shape")))
+    return shapes.where(F.col("shape").startswith("OBJECT<")).withColumn("shape", plain_shape(F.col("shape")))
+
+
+#: Kinds of the types in a shape; the decimals left are whole numbers beyond 64 bits.
+KINDS = {"BIGINT": "int", "DOUBLE": "frac", "FLOAT": "frac", "DECIMAL": "big", "BOOLEAN": "bool", "STRING": "str",
+         "VOID": "null"}
+SHAPE_PART = re.compile(r"(?P<name>`(?:[^`]|``)*`|[^\s<>,:`]+): |OBJECT<|ARRAY<|>|[A-Z]+(?:\(\d+,\d+\))?")
+
+
+def leaves_of(shape: str) -> list[tuple[str, str]]:
+    """(field, kind) of each leaf of a shape; nested objects give their fields by dotted path."""
+    found, path, arrays = [], [], 0
+    for part in SHAPE_PART.finditer(shape):
+        text = part[0]
+        if text == "ARRAY<" or arrays:
+            if text == "ARRAY<" and not arrays:
+                found.append((".".join(path), "other"))
+            arrays += text.endswith("<") - (text == ">")
+            if not arrays:
+                path.pop()
+        elif part["name"]:
+            name = part["name"]
+            path.append(name[1:-1].replace("``", "`") if name[0] == "`" else name)
+        elif text == "OBJECT<":
+            continue
+        elif text == ">":
+            path = path[:-1]
+        else:
+            kind = "frac" if re.fullmatch(FRACTION, text) else KINDS.get(text.split("(")[0], "other")
+            found.append((".".join(path), kind))
+            path.pop()
+    return found
+
+
+def leaf_fields(shapes: DataFrame, keep_shape: bool = False) -> DataFrame:
+    """``shapes`` with a row for each leaf field: field and kind instead of (or beside) the shape.
+
+    A key with a null value counts as present.
     """
-    objects = (lines.where(~is_blank(F.col("line")) & is_json_object(F.col("line")))
-               .select(*keep, F.from_json("line", "map<string,variant>").alias("_m")))
-    levels = objects.select(*keep, F.transform(
-        F.map_entries("_m"), lambda e: _entry(e["key"], e["value"])).alias("_l0"))
-    deepest = nesting_depth(lines)
-    for depth in range(1, deepest):
-        levels = levels.withColumn(f"_l{depth}", _children(F.col(f"_l{depth - 1}")))
-    leaves = F.concat(*[F.filter(f"_l{d}", lambda e: e["kind"] != "obj")
-                        for d in range(deepest)])
-    exploded = levels.select(*keep, F.explode(leaves).alias("_leaf"))
-    return exploded.select(*keep, F.col("_leaf.key").alias("field"),
-                           F.col("_leaf.kind").alias("kind"))
+    @F.pandas_udf("array<struct<field string, kind string>>")
+    def leaves(texts: pd.Series) -> pd.Series:
+        return texts.map(leaves_of)
+
+    others = [c for c in shapes.columns if keep_shape or c != "shape"]
+    return shapes.select(*others, F.inline(leaves("shape")))
 
 
 def data_type_of(kinds: Column) -> Column:
@@ -414,18 +511,27 @@ def data_type_of(kinds: Column) -> Column:
             .otherwise(F.lit("string")))
 
 
-def trip_schema_inference(lines: DataFrame) -> DataFrame:
-    """The typed schema of every landed line, as (field, data_type) rows.
+def file_shapes(lines: DataFrame) -> DataFrame:
+    """The distinct shapes of each file's lines: a summary from which schemas are made.
 
-    Every line counts (no sampling).  The set of kinds per field is tiny,
-    so ``collect_set`` stays small however many lines carry the field.
+    Summaries of different files can be put together, so a file's lines are read once.
     """
-    leaves = leaf_fields(lines, [])
+    return line_shapes(lines, ["file_name", "file_modified"]).distinct()
+
+
+def schema_of_shapes(shapes: DataFrame) -> DataFrame:
+    """The typed schema behind some shapes, as (field, data_type) rows."""
+    leaves = leaf_fields(shapes.select("shape").distinct())
     kinds = leaves.groupBy("field").agg(
         F.collect_set(F.when(F.col("kind") != "null", F.col("kind"))).alias("kinds"))
     return kinds.select("field", data_type_of(F.col("kinds")).alias("data_type"))
 
 
+def trip_schema_inference(lines: DataFrame) -> DataFrame:
+    """The typed schema of every landed line, as (field, data_type) rows (no sampling)."""
+    return schema_of_shapes(line_shapes(lines, []))
+
+
 def schema_from_fields(fields: list[tuple[str, str]]) -> T.StructType:
     """A StructType from (dotted field, Spark type name) pairs."""
     tree: dict = {}
@@ -449,9 +555,11 @@ def schema_from_fields(fields: list[tuple[str, str]]) -> T.StructType:
 def trip_schema_drift(lines: DataFrame, known: list[str] | None = None) -> DataFrame:
     """Top-level keys outside ``known``: lines and files carrying each."""
     known = BASE_FIELDS if known is None else known
-    objects = lines.where(~is_blank(F.col("line")) & is_json_object(F.col("line")))
-    keys = objects.select("file_name", "file_modified",
-                          F.explode(F.array_distinct(F.json_object_keys("line"))).alias("field"))
+    parsed = parse_once(lines.where(~is_blank(F.col("line"))).select("file_name", "file_modified", "line", F.from_json(
+        framed(F.col("line")), "array<map<string,string>>", JSON_OPTIONS).alias("_m")))
+    first, end = F.get("_m", F.lit(0)), F.get("_m", F.lit(1))[END].try_cast("long")
+    keys = (parsed.where(first.isNotNull() & frame_holds(F.col("_m"), end, F.col("line")))
+            .select("file_name", "file_modified", F.explode(F.array_distinct(F.map_keys(first))).alias("field")))
     unknown = keys.where(~F.col("field").isin(*known)) if known else keys
     return unknown.groupBy("field").agg(
         F.count(F.lit(1)).alias("line_count"),
@@ -466,9 +574,9 @@ def trip_schema_versions(lines: DataFrame) -> DataFrame:
     carries it among all files that brought a new field.  The final ranking
     runs over one row per field, so it stays small.
     """
-    leaves = leaf_fields(lines, ["file_modified", "file_name"])
-    firsts = leaves.groupBy("field").agg(
-        F.min(F.struct("file_modified", "file_name")).alias("first"))
+    first = F.min(F.struct("file_modified", "file_name")).alias("first")
+    shapes = line_shapes(lines, ["file_modified", "file_name"]).groupBy("shape").agg(first)
+    firsts = leaf_fields(shapes).groupBy("field").agg(F.min("first").alias("first"))
     order = Window.orderBy("first.file_modified", "first.file_name")
     return firsts.select(
         "field", F.dense_rank().over(order).cast("int").alias("version"),

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ingestwatch.operators import audit, delivery, ingests, lifecycle, logs, progress
 from ingestwatch.session import ensure_utc, new_work_dir
 from ingestwatch.sources import sinks
-from ingestwatch.sources.tables import (DELIVERY_RECORDS, DELIVERY_STATUS, INGEST_ATTEMPTS,
-                                        LOG_RECORDS, QUERY_EVENTS, QUERY_PROGRESS, read_back,
+from ingestwatch.sources.tables import (CHECKPOINT_COMMITS, DELIVERY_RECORDS, DELIVERY_STATUS,
+                                        INGEST_ATTEMPTS, LOG_RECORDS, QUERY_EVENTS, QUERY_PROGRESS, read_back,
                                         read_if_written, read_table)
 from ingestwatch.streaming.capture import write_telemetry_tables
 
@@ -285,6 +285,10 @@ def log_delivery_reconciliation(spark, base_dir):
                                                 *_deliveries(spark, base_dir))
 
 
+def log_delivery_delay(spark, base_dir):
+    return delivery.log_delivery_delay(logs.log_export(_logs(spark, base_dir)), *_deliveries(spark, base_dir))
+
+
 def log_redelivery(spark, base_dir, send=None, work: str | None = None, batch_rows: int = 500):
     """Send every exported record that has not reached its destination, and return those records.
 
@@ -307,3 +311,11 @@ def log_redelivery(spark, base_dir, send=None, work: str | None = None, batch_ro
                              "destination", batch_rows)
     statuses.write.mode("append").parquet(f"{work}/status")
     return rows
+
+
+def silent_loggers(spark, base_dir, as_of_micros: int | None = None):
+    return logs.silent_loggers(_logs(spark, base_dir), as_of_micros)
+
+
+def progress_capture_gaps(spark, base_dir):
+    return progress.progress_capture_gaps(read_table(spark, base_dir, CHECKPOINT_COMMITS), _progress(spark, base_dir))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ingestwatch.operators import trips
 from ingestwatch.plans.loads import (load_by_file, load_checked_trips, load_missed_files,
-                                     load_trip_lines)
+                                     load_trip_lines, summarise_files)
 from ingestwatch.session import ensure_utc, new_work_dir
 from ingestwatch.sources.tables import INGEST_ATTEMPTS, TRIP_LINES, read_back, read_table
-from ingestwatch.streaming.trips import store_inferred_schema
+from ingestwatch.streaming.trips import inferred_fields, store_inferred_schema
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,13 +88,15 @@ def ingest_reconciliation(spark, base_dir):
 
 
 def trip_schema_inference(spark, base_dir, schema_dir: str | None = None):
-    """Infer the schema of all landed lines and store it as the next version in ``schema_dir``."""
-    work = new_work_dir(spark, "trip-schema")
-    fields = trips.trip_schema_inference(_lines(spark, base_dir))
-    fields.write.parquet(f"{work}/fields")
-    stored = read_back(f"{work}/fields", fields)
-    store_inferred_schema(spark, stored, schema_dir or f"{work}/versions")
-    return stored
+    """Infer the schema of all landed lines and store it as the next version in ``schema_dir``.
+
+    A summary of each file is kept beside the versions, so a later run with
+    the same folder parses the lines of new files only.
+    """
+    state = schema_dir or f"{new_work_dir(spark, 'trip-schema')}/versions"
+    summarise_files(spark, _lines(spark, base_dir), f"{state}-shapes")
+    store_inferred_schema(spark, trips.schema_of_shapes(spark.read.parquet(f"{state}-shapes")), state)
+    return inferred_fields(spark, state)
 
 
 def trip_schema_drift(spark, base_dir, known: list[str] | None = None):
@@ -103,3 +105,19 @@ def trip_schema_drift(spark, base_dir, known: list[str] | None = None):
 
 def trip_schema_versions(spark, base_dir):
     return trips.trip_schema_versions(_lines(spark, base_dir))
+
+
+def trip_day_completeness(spark, base_dir, percent: float = 99):
+    return trips.trip_day_completeness(_lines(spark, base_dir), percent)
+
+
+def trip_repeated_loads(spark, base_dir):
+    return trips.trip_repeated_loads(_lines(spark, base_dir), read_table(spark, base_dir, INGEST_ATTEMPTS))
+
+
+def trip_rescued_values(spark, base_dir, rescued: str | None = None):
+    """Append the values that the trip table can't hold to the table ``rescued``, a fresh one unless given; return it."""
+    path = rescued or f"{new_work_dir(spark, 'trip-rescue')}/values"
+    rows = trips.trip_rescued_values(_lines(spark, base_dir))
+    rows.write.mode("append").parquet(path)
+    return read_back(path, rows)

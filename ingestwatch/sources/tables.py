@@ -19,6 +19,7 @@ STREAM_COLUMNS = "stream_columns"
 INGEST_ATTEMPTS = "ingest_attempts"
 DELIVERY_STATUS = "delivery_status"
 DELIVERY_RECORDS = "delivery_records"
+CHECKPOINT_COMMITS = "checkpoint_commits"
 
 
 def table_path(base_dir: str, name: str) -> str:

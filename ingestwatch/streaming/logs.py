@@ -15,16 +15,19 @@ from ingestwatch.operators import logs
 from ingestwatch.streaming.capture import ProgressRecorder
 
 
-def routed_stream(records: DataFrame, min_level: int = logs.INFO,
-                  spread: int | None = None) -> DataFrame:
+#: Bytes that a written file should hold, before compression.
+FILE_BYTES = 128 << 20
+
+
+def routed_stream(records: DataFrame, min_level: int = logs.INFO, batch_bytes: int = 1 << 30) -> DataFrame:
     """Deduplicated records in export layout, grouped by destination and day.
 
     The level filter runs before the dedup, so only ids of kept records
-    enter the state store.  Rows of one destination-day go to at most
-    ``spread`` tasks, chosen by a hash of the record id: as many as a shuffle
-    has partitions by default, so one busy day keeps all tasks at work.
+    enter the state store.  ``batch_bytes`` is what a micro-batch reads at
+    most.  Should one busy day make up all of it, its rows still go to as many
+    tasks, by a hash of the record id, as there are files to fill.
     """
-    spread = spread or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = max(1, -(-batch_bytes // FILE_BYTES))
     kept = records.where(F.col("level_no") >= F.lit(min_level))
     rows = logs.export_rows(kept.dropDuplicates(["record_id"]), min_level)
     salt = F.pmod(F.xxhash64("record_id"), F.lit(spread))
@@ -32,9 +35,13 @@ def routed_stream(records: DataFrame, min_level: int = logs.INFO,
 
 
 def route_stream(records: DataFrame, target: str, checkpoint: str,
-                 min_level: int = logs.INFO, query_name: str | None = None) -> ProgressRecorder:
-    """Process every available record into ``target`` and stop."""
-    writer = (routed_stream(records, min_level).writeStream.format("parquet")
+                 min_level: int = logs.INFO, query_name: str | None = None,
+                 batch_bytes: int = 1 << 30) -> ProgressRecorder:
+    """Process every available record into ``target`` and stop.
+
+    ``batch_bytes`` should be the ``bytes_per_batch`` that the source was given.
+    """
+    writer = (routed_stream(records, min_level, batch_bytes).writeStream.format("parquet")
               .partitionBy("destination", "date")
               .option("path", target).option("checkpointLocation", checkpoint)
               .trigger(availableNow=True).outputMode("append"))

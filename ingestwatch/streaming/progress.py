@@ -9,10 +9,15 @@ whichever order the two arrive.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestwatch.operators import progress
+from ingestwatch.sources.tables import read_if_written
 from ingestwatch.streaming.capture import ProgressRecorder
 
 #: What tells differing captures of one report apart.
@@ -32,20 +37,49 @@ def preferred(captures: DataFrame) -> DataFrame:
     return best.select("run_id", "batch_id", "best.*")
 
 
-def _append(rows: DataFrame, target: str, checkpoint: str, *partition_by: str) -> ProgressRecorder:
+def _append(rows: DataFrame, target: str, checkpoint: str, *partition_by: str,
+            on_progress: Callable[[], None] | None = None) -> ProgressRecorder:
     query = (rows.writeStream.format("parquet").partitionBy(*partition_by)
              .option("path", target).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).outputMode("append").start())
     recorder = ProgressRecorder()
-    recorder.watch(query)
+    recorder.watch(query, on_progress=on_progress)
     return recorder
 
 
-def measures_stream(reports: DataFrame, target: str, checkpoint: str) -> ProgressRecorder:
-    """Append the measured values of each report to ``target`` as micro-batches complete."""
+def measures_stream(reports: DataFrame, target: str, checkpoint: str,
+                    totals: str | None = None) -> ProgressRecorder:
+    """Append the measured values of each report to ``target`` as micro-batches complete.
+
+    With ``totals``, the totals of all runs so far are written there after the
+    micro-batches: each time as a new snapshot, which replaces the one before
+    for readers as soon as it is whole (see :func:`latest_totals`).
+    """
+    spark = reports.sparkSession
     values = progress.with_metric(distinct_captures(reports)).select(
         *CAPTURE, "query_id", "has_metric", "cnt", "avg_value")
-    return _append(values, target, checkpoint)
+
+    def emit() -> None:
+        if read_if_written(spark, target) is None:  # nothing but empty micro-batches so far
+            return
+        seq = time.time_ns()
+        current_run_totals(spark, target).write.parquet(f"{totals}/snapshot={seq}")
+        spark.createDataFrame([(seq,)], SNAPSHOTS).coalesce(1).write.mode("append").json(f"{totals}/_snapshots")
+
+    return _append(values, target, checkpoint, on_progress=emit if totals else None)
+
+
+#: Layout of the log of whole snapshots.
+SNAPSHOTS = "seq long"
+
+
+def latest_totals(spark: SparkSession, totals: str) -> DataFrame | None:
+    """The run totals of the latest whole snapshot under ``totals``; None before the first."""
+    try:
+        latest = spark.read.schema(SNAPSHOTS).json(f"{totals}/_snapshots").agg(F.max("seq")).first()[0]
+    except AnalysisException:
+        return None
+    return spark.read.parquet(f"{totals}/snapshot={latest}")
 
 
 def current_run_totals(spark: SparkSession, target: str) -> DataFrame:

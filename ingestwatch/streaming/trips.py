@@ -21,12 +21,11 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException, StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestwatch.functions.text import current_user_table_name
-from ingestwatch.functions.time import parse_trip_time
 from ingestwatch.operators import trips
 from ingestwatch.operators.lifecycle import NEW_FIELD_MARKER, USER_RAISED_MARKER
 from ingestwatch.sources import status
@@ -92,6 +91,12 @@ def store_inferred_schema(spark: SparkSession, inferred: DataFrame, schema_dir:
     return version
 
 
+def inferred_fields(spark: SparkSession, schema_dir: str) -> DataFrame:
+    """The latest stored inferred schema as (field, data_type) rows."""
+    versions = spark.read.schema(INFERRED_VERSIONS).json(schema_dir)
+    return versions.agg(F.max_by("fields", "version").alias("fields")).select(F.inline("fields"))
+
+
 def latest_inferred_schema(spark: SparkSession, schema_dir: str) -> T.StructType | None:
     """The latest stored inferred schema, or None when none was stored."""
     try:
@@ -104,45 +109,21 @@ def latest_inferred_schema(spark: SparkSession, schema_dir: str) -> T.StructType
 
 # -- parsing a stream of lines -----------------------------------------------------
 
-def new_field_guard(line: Column, known: list[str]) -> Column:
-    """Fails the task when a JSON-object line holds a declared field outside ``known``.
-
-    The failure text names the marker and the new fields, so the driver can
-    tell a schema change from any other failure.  Malformed lines have no
-    keys and never trip it.
-    """
-    declared = F.array(*[F.lit(n) for n in trips.TRIP_FIELD_NAMES])
-    keys = F.coalesce(F.json_object_keys(line), F.array().cast("array<string>"))
-    new = F.array_except(F.array_intersect(keys, declared),
-                         F.array(*[F.lit(n) for n in known]) if known
-                         else F.array().cast("array<string>"))
-    message = F.concat(F.lit(f"{NEW_FIELD_MARKER}: new fields ["), F.array_join(new, ","),
-                       F.lit("]"))
-    return F.when(F.size(new) == 0, F.lit(True)).otherwise(F.raise_error(message))
-
-
 def parse_lines(lines: DataFrame, known: list[str] | None = None, guard: bool = True
                 ) -> DataFrame:
-    """Parse raw lines against the stored fields; blank and malformed lines drop out.
+    """Parse raw lines against the stored fields, by the rules of the batch load.
 
-    With ``guard`` a line holding a declared field outside ``known`` fails
-    the micro-batch (see :func:`new_field_guard`).
+    Lines that are not one JSON object drop out.  With ``guard`` a line with a
+    declared field outside ``known`` fails the micro-batch; the failure text
+    names the marker and the new fields, so the driver can tell a schema
+    change from any other failure.
     """
     known = list(trips.TRIP_FIELD_NAMES) if known is None else known
-    schema = T.StructType([T.StructField(n, t) for n, t in trips.TRIP_FIELDS if n in known])
-    blank = trips.is_blank(F.col("line"))
-    loaded = ~blank & trips.is_json_object(F.col("line"))
-    parsed = lines.where(loaded)
+    parsed = trips.classify_lines(lines, only_loaded=True, known=known)
     if guard:
-        parsed = parsed.withColumn("_ok", new_field_guard(F.col("line"), known)).where("_ok")
-    parsed = parsed.withColumn("_t", F.from_json("line", schema))
-    cols = []
-    for name in known:
-        value = F.col("_t").getField(name)
-        if name in (trips.PICKUP, trips.DROPOFF):
-            value = parse_trip_time(value)
-        cols.append(value.alias(name))
-    return parsed.select("file_name", "line_number", *cols, "file_modified")
+        message = F.concat(F.lit(f"{NEW_FIELD_MARKER}: new fields ["), F.array_join("new_fields", ","), F.lit("]"))
+        parsed = parsed.where(F.when(F.size("new_fields") == 0, F.lit(True)).otherwise(F.raise_error(message)))
+    return parsed.select("file_name", "line_number", *trips.trip_values(fields=known), "file_modified")
 
 
 def observe_batch(rows: DataFrame, known: list[str]) -> DataFrame:
@@ -269,8 +250,9 @@ def full_refresh(spark: SparkSession, root: str, landing: str, table_name: str |
     fresh generation folder under ``root`` that holds all three.  After it
     succeeded, the old table is dropped, the name stands for the new output,
     and the generation log under ``root`` names the new folder current.  A new
-    checkpoint therefore never meets old output.  Files of earlier generations
-    are left for the retention policy of the shared folder.
+    checkpoint therefore never meets old output.  The generation before is
+    removed as a whole if this process made it.  Folders that other runs made
+    are never deleted here: ``retired_generations`` lists them.
     """
     name = table_name or spark.range(1).select(current_user_table_name()).first()[0]
     seq = time.time_ns() // 1000
@@ -284,9 +266,29 @@ def full_refresh(spark: SparkSession, root: str, landing: str, table_name: str |
     spark.catalog.createTable(name, fresh.target, "parquet", read_target(spark, fresh.target).schema)
     (spark.createDataFrame([(seq, generation)], GENERATIONS).coalesce(1)
      .write.mode("append").json(f"{root.rstrip('/')}/_generations"))
+    for old in _made.pop(root, []):
+        remove_folder(spark, old)
+    _made[root] = [generation]
     return name
 
 
+#: Generation folders that this process made, by root.
+_made: dict[str, list[str]] = {}
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this process made, on whatever file system it lies."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def retired_generations(spark: SparkSession, root: str) -> DataFrame:
+    """(seq, generation) of all but the current generation, for the retention policy of the shared folder."""
+    log = spark.read.schema(GENERATIONS).json(f"{root.rstrip('/')}/_generations")
+    latest = log.agg(F.max("seq").alias("latest"))
+    return log.join(latest, F.col("seq") < F.col("latest")).select("seq", "generation")
+
+
 def current_generation(spark: SparkSession, root: str) -> TripIngest | None:
     """The trip ingest locations of the latest completed generation, if any."""
     try:
@@ -404,7 +406,12 @@ def run_dedup(spark: SparkSession, landing: str, target: str, checkpoint: str,
               .trigger(availableNow=True).outputMode("append"))
     if query_name:
         writer = writer.queryName(query_name)
-    ProgressRecorder().watch(writer.start())
+    recorder = ProgressRecorder()
+    recorder.watch(writer.start())
+    if watermark is None and recorder.late_rows():
+        # Micro-batches are stamped with the clock: after a restart on a machine that is behind, rows count as late.
+        raise RuntimeError(f"{recorder.late_rows()} rows were dropped because the clock went back; load into a new "
+                           "target and checkpoint")
     return spark.read.parquet(target).select(*trips.TRIP_COLUMNS)
 
 

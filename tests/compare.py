@@ -12,7 +12,8 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["trip_lines", "query_progress", "query_events", "log_records", "metric_uploads",
-          "stream_columns", "ingest_attempts", "delivery_status", "delivery_records"]
+          "stream_columns", "ingest_attempts", "delivery_status", "delivery_records",
+          "checkpoint_commits"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
