@@ -32,12 +32,14 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 FURNITURE = {"nav", "footer", "aside", "menu", "dialog", "header"}
 #: Names in a class, id or role that hint at text beside the article.  Page builders also give
 #: them to elements that hold the article, so the text in these elements is judged by itself.
-MARKERS = set("""ad ads advert adverts advertisement advertisements banner breadcrumb breadcrumbs consent contentinfo
-    cookie cookies footer header login masthead menu modal nav navbar navigation newsletter notice notices
-    notification notifications pagination popup promo promos promotion promotions related search share sharing
-    sidebar signup social sponsor sponsors sponsored subscribe subscription toolbar widget widgets""".split())
-#: Names of what readers wrote, which can be as long as an article.
-REPLIES = {"comment", "comments", "disqus", "replies"}
+MARKERS = set("""banner breadcrumb breadcrumbs contentinfo footer header login masthead menu modal nav navbar
+    navigation notice notices notification notifications pagination popup promo promos promotion promotions related
+    search share sharing sidebar signup social subscribe subscription toolbar widget widgets""".split())
+#: Names of comments, adverts and consent notices, which are no article however long they are.
+OTHERS = set("""ad ads advert adverts advertisement advertisements comment comments consent cookie cookies disqus
+    newsletter replies sponsor sponsors sponsored""".split())
+#: Surroundings beside the article, and as what the tree sees them.
+BESIDE = {"furniture": "furniture", "unrelated": "furniture"}
 #: Parts of a compound name that don't change its meaning, as in site-footer; has-sidebar is no sidebar.
 FILLERS = {"area", "bar", "body", "box", "links", "list", "section", "site"}
 ATTRIBUTE = re.compile(r"""([^\s"'=/<>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
@@ -77,15 +79,15 @@ FEATURES = ["words", "links", "words_before", "links_before", "words_after", "li
 
 
 def marking(attributes: str) -> str:
-    """The surroundings that an element's class, id and role name: furniture, marked or none."""
+    """The surroundings that an element's class, id and role name: unrelated, marked or none."""
     found = ""
     for name, *values in ATTRIBUTE.findall(attributes):
         if name.lower() in ("class", "id", "role"):
             for token in "".join(values).lower().split():
                 parts = {part for part in re.split("[-_]+", token) if part and not part.isdigit()} - FILLERS
-                if parts and parts <= REPLIES:
-                    return "furniture"
-                if parts and parts <= MARKERS:
+                if parts and parts <= OTHERS:
+                    return "unrelated"
+                if parts and parts <= MARKERS | OTHERS:
                     found = "marked"
     return found
 
@@ -129,7 +131,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, str]]:
             kind = around[-1][1]
             if tag == "main":
                 kind = "article"
-            elif kind != "furniture" and tag not in ("body", "html"):
+            elif kind not in BESIDE and tag not in ("body", "html"):
                 if tag in FURNITURE and not (tag == "header" and kind == "article"):
                     kind = "furniture"
                 elif marked or tag == "form":  # a form may hold the whole page
@@ -140,7 +142,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, str]]:
                 around.append((tag, kind))
     close()
     # Where most of the running text is marked, the marks are on what holds the article.
-    running = [(words - links, kind) for _, words, links, kind in blocks if kind != "furniture"]
+    running = [(words - links, kind) for _, words, links, kind in blocks if kind not in BESIDE]
     if 2 * sum(words for words, kind in running if kind == "marked") > sum(words for words, _ in running):
         blocks = [(*block, "plain" if kind == "marked" else kind) for *block, kind in blocks]
     return blocks
@@ -150,7 +152,7 @@ def block_features(blocks: list[tuple[int, int, str]]) -> list[list[float]]:
     """Feature rows of the (words, linked words, surroundings) of a page's blocks."""
     own = [(float(words), links / max(words, 1)) for words, links, _ in blocks]
     none = (0.0, 0.0)
-    return [[*now, *before, *after, *(float(kind == k) for k in FEATURES[6:])]
+    return [[*now, *before, *after, *(float(BESIDE.get(kind, kind) == k) for k in FEATURES[6:])]
             for now, before, after, (_, _, kind)
             in zip(own, [none, *own], [*own[1:], none], blocks)]
 
@@ -184,10 +186,10 @@ def decide(tree, features: list[float]) -> int:
 
 
 def main_text(page: str, tree) -> str:
-    """The blocks that the tree takes for main text, joined by single spaces."""
+    """The blocks that the tree takes for main text, joined by single spaces; unrelated ones only count as neighbours."""
     blocks = text_blocks(page)
     chosen = zip(blocks, block_features([b[1:] for b in blocks]), strict=True)
-    return " ".join(text for (text, *_), features in chosen if decide(tree, features))
+    return " ".join(text for (text, *_, kind), features in chosen if kind != "unrelated" and decide(tree, features))
 
 
 def extract_main_text(pages: DataFrame, page: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -44,6 +44,14 @@ def test_articles_in_marked_elements(tree, wrapper):
     assert main_text.main_text(page, tree) == f"The title of it {long} A short one. {long}"
 
 
+@pytest.mark.parametrize("words", [20, 45, 60, 200])
+@pytest.mark.parametrize("article", ["<article><p>{}</p></article>", "<div><h1>News</h1><p>{}</p></div>"])
+def test_adverts_beside_a_short_article(tree, words, article):
+    short, advert = "Ten words are all that this short article has today.", " ".join(["buy"] * words)
+    for page in (f'{article.format(short)}<div class="ad">{advert}</div>', f'<div class="ad">{advert}</div>{article.format(short)}'):
+        assert "buy" not in main_text.main_text(page, tree)
+
+
 def test_long_paragraphs_in_marked_parts(tree):
     long, notice = " ".join(["word"] * 90) + ".", "We use cookies on this site."
     page = f"""<article><p>{long}</p><div class="widget"><p>{long}</p></div><div class="cookie-notice">{notice}</div>
