@@ -10,6 +10,7 @@ hold enough vectors.  The vectors of those leaves are compared exactly.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -24,7 +25,8 @@ SAMPLE = 32_768
 #: lie in clusters need far less; those spread evenly in many dimensions need this much.
 REACH = 1.0
 #: Vectors of one leaf, and queries that reach it, compared at once; more are dealt out in parts.
-PART = 8_192
+#: A leaf's vectors are copied once for each part of its queries, so those parts are large.
+PART, QUERY_PART = 8_192, 65_536
 
 
 class Tree:
@@ -102,10 +104,25 @@ def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(F.size("vector") == (lengths["n"] if lengths else 0))
 
 
-def dealt(vectors: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
-    """``vectors`` in ``parts`` numbered by ``own``, each row once for every part of the other side."""
-    return (vectors.withColumn(own, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)))
-            .withColumn(other, F.explode(F.expr(f"sequence(0L, {other_parts - 1}L)"))))
+def dealt(rows: DataFrame, leaves: DataFrame, own: str, other: str) -> DataFrame:
+    """``rows`` of each leaf dealt into its parts of the side ``own``, each once for every part of the side ``other``."""
+    return (rows.join(F.broadcast(leaves), ["tree", "leaf"])
+            .withColumn(own, F.pmod(F.xxhash64("vec_id", "vector"), F.col(f"{own}s")))
+            .withColumn(other, F.explode(F.expr(f"sequence(0L, {other}s - 1)"))).drop(f"{own}s", f"{other}s"))
+
+
+def distances(vectors, vector):
+    """Euclidean distance of each row to ``vector``, also where its square is beyond all doubles."""
+    import numpy as np
+
+    with np.errstate(over="ignore", invalid="ignore"):
+        gaps = vectors - vector
+        found = np.sqrt((gaps ** 2).sum(axis=1))
+        far = np.flatnonzero(~np.isfinite(found))
+        if len(far):
+            size = np.abs(gaps[far]).max(axis=1, keepdims=True)
+            found[far] = np.nan_to_num(size[:, 0] * np.sqrt(((gaps[far] / size) ** 2).sum(axis=1)), nan=np.inf, posinf=np.inf)
+    return found
 
 
 def nearest(table: DataFrame, queries, neighbours: int = 10, key: str = "vec_id",
@@ -156,21 +173,23 @@ def nearest(table: DataFrame, queries, neighbours: int = 10, key: str = "vec_id"
         ids, vectors = candidates["vec_id"].to_numpy(), np.stack(candidates["vector"])
         found = []
         for query, vector in zip(queries["vec_id"], queries["vector"], strict=True):
-            scores = np.sqrt(((vectors - vector) ** 2).sum(axis=1))
-            scores[ids == query] = np.inf
-            best = np.lexsort((ids, scores))[:neighbours]
+            scores, others = distances(vectors, vector), np.flatnonzero(ids != query)
+            best = others[np.lexsort((ids[others], scores[others]))[:neighbours]]
             found.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": scores[best]}))
-        found = pd.concat(found)
-        return found[found["score"] < np.inf]
+        return pd.concat(found)
 
     known_width = known.shape[1]
     schema = "tree int, leaf long, vec_id long, vector array<double>"
-    parts = max(1, index.count() * LEAF // (len(sample) * PART))
-    # All queries may reach the same leaf, so their number alone sets their parts.
-    asking = rows.where(queries)
-    query_parts = max(1, -(-asking.count() // PART))
-    filed = dealt(index.mapInPandas(file, schema), "part", parts, "query_part", query_parts)
-    asked = dealt(asking.mapInPandas(ask, schema), "query_part", query_parts, "part", parts)
+    asked = stored(rows.where(queries).mapInPandas(ask, schema), "probes")
+    # One row for each leaf that a query reaches; vectors in other leaves stay where they are.
+    growth = index.count() / len(sample)
+    sizes = table.sparkSession.createDataFrame(
+        [(t, leaf, max(1, math.ceil(size * growth / PART))) for t, tree in enumerate(forest)
+         for leaf, size in enumerate(tree.sizes) if tree.children[leaf] is None], "tree int, leaf long, parts long")
+    leaves = asked.groupBy("tree", "leaf").agg(
+        F.ceil(F.count(F.lit(1)) / QUERY_PART).alias("query_parts")).join(F.broadcast(sizes), ["tree", "leaf"])
+    filed = dealt(index.mapInPandas(file, schema), leaves, "part", "query_part")
+    asked = dealt(asked, leaves, "query_part", "part")
     place = ["tree", "leaf", "part", "query_part"]
     found = asked.groupBy(place).cogroup(filed.groupBy(place)).applyInPandas(compare, result)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")

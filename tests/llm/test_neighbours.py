@@ -52,14 +52,42 @@ def test_parts_of_queries_and_candidates_all_meet(spark, monkeypatch):
     whole = neighbours.nearest(table, F.col("vec_id") % 10 == 0).collect()
     asked, deal = [], neighbours.dealt
 
-    def watched(vectors, own, *parts):
-        found = deal(vectors, own, *parts)
+    def watched(vectors, leaves, own, other):
+        found = deal(vectors, leaves, own, other)
         if own == "query_part":
             asked.append(found)
         return found
 
     monkeypatch.setattr(neighbours, "dealt", watched)
     monkeypatch.setattr(neighbours, "PART", 20)
+    monkeypatch.setattr(neighbours, "QUERY_PART", 20)
     assert sorted(neighbours.nearest(table, F.col("vec_id") % 10 == 0).collect()) == sorted(whole)
     together = asked[0].groupBy("tree", "leaf", "part", "query_part").count().agg(F.max("count")).first()[0]
     assert together < 40  # of 60 equal queries
+
+
+def test_distances_beyond_the_squares_of_doubles(spark):
+    rows = [(0, [1e200, 1.0], 5, "x"), (1, [-1e200, 1.0], 5, "x"), (2, [3e200, 1.0], 5, "x"), (3, [1e200, 2.0], 5, "x")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank int, tree string")
+    found = neighbours.nearest(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(3, 1.0), (1, 2e200), (2, 2e200)]
+
+
+def test_moved_rows_grow_with_the_table(spark, monkeypatch):
+    draw, moved, deal = np.random.default_rng(7), [], neighbours.dealt
+
+    def watched(rows, leaves, own, other):
+        moved.append(deal(rows, leaves, own, other))
+        return moved[-1]
+
+    monkeypatch.setattr(neighbours, "dealt", watched)
+    monkeypatch.setattr(neighbours, "PART", 500)
+    monkeypatch.setattr(neighbours, "SAMPLE", 2000)
+    shares = []
+    for n in (2000, 8000):
+        table = spark.createDataFrame([(i, draw.standard_normal(4).tolist()) for i in range(n)],
+                                      "vec_id long, embedding array<double>")
+        moved.clear()
+        neighbours.nearest(table, F.col("vec_id") % 100 == 0).count()
+        shares.append(moved[0].count() / n)
+    assert shares[1] <= shares[0] <= neighbours.TREES
