@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
 
@@ -168,19 +169,24 @@ def write_warc(records: DataFrame, path: str) -> None:
 
 
 def read_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(header fields, block) of each record of a WARC file, compressed or not."""
+    """(header fields, block) of each record of a WARC file, compressed or not.
+
+    A compressed file is unpacked record by record, never as a whole.
+    """
+    file = io.BytesIO(content)
     if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
-    at = 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        lines = content[at:end].decode("utf-8", "replace").split("\r\n")
-        if not lines[0].startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        fields = dict(line.split(": ", 1) for line in lines[1:])
-        length = int(fields["Content-Length"])
-        yield fields, content[end + 4:end + 4 + length]
-        at = end + 4 + length + len(END)
+        file = io.BufferedReader(gzip.GzipFile(fileobj=file))
+    while first := file.readline():
+        if not first.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record at byte {file.tell() - len(first)}")
+        fields = {}
+        while (line := file.readline()) != b"\r\n":
+            if not line:
+                raise ValueError("the last WARC record is cut short")
+            name, value = line.decode("utf-8", "replace").removesuffix("\r\n").split(": ", 1)
+            fields[name] = value
+        yield fields, file.read(int(fields["Content-Length"]))
+        file.read(len(END))
 
 
 def read_warc_records(spark, path: str) -> DataFrame:
