@@ -110,3 +110,15 @@ def test_near_groups_of_odd_rows(odd_docs, no_docs, odd_texts):
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).selectExpr("id AS a", "id - 1 AS b")
     assert {r.root for r in components(links).collect()} == {0}
+
+
+def test_copies_meet_whatever_their_share(spark):
+    # Two texts with many copies, one of them with lengths that differ, among single ones.
+    docs = spark.sql("SELECT id AS doc_id, CASE WHEN id % 3 = 0 THEN 'same words' WHEN id % 3 = 1 THEN "
+                     "concat('other', repeat(' ', int(id % 7)), 'words') ELSE concat('text ', id) END AS text "
+                     "FROM range(900)")
+    rows = exact_dedup.exact_groups(docs, capacity=5).collect()
+    assert len(rows) == 900 and sum(r.kept for r in rows) == 302
+    longest = min(i for i in range(900) if i % 3 == 1 and i % 7 == 6)
+    assert {(r.keep_id, r.group_size) for r in rows if r.doc_id % 3 < 2} == {(0, 300), (longest, 300)}
+    assert all((r.keep_id, r.group_size) == (r.doc_id, 1) for r in rows if r.doc_id % 3 == 2)
