@@ -51,7 +51,8 @@ def bucket_directory(entries: DataFrame, capacity: int = BUCKET_ROWS) -> DataFra
     sizes = held.groupBy("depth", "bucket").agg(F.sum("entries").alias("size"))
     fitting = sizes.where((F.col("size") <= capacity) | (F.col("depth") == MOST_BITS))
     slot = F.struct("depth", "bucket", F.ceil(F.col("size") / capacity).alias("parts"))
-    return (held.join(fitting, ["depth", "bucket"]).groupBy("cell").agg(F.min(slot).alias("slot"))
+    # There are at most 131,071 buckets of all depths; the shallow ones hold most cells, so these stay where they are.
+    return (held.join(F.broadcast(fitting), ["depth", "bucket"]).groupBy("cell").agg(F.min(slot).alias("slot"))
             .select("cell", "slot.*"))
 
 
