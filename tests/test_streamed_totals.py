@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,8 +39,22 @@ def test_rows_lost_to_a_clock_that_went_back_fail_the_dedup(spark, scratch, monk
         trip_streams.run_dedup(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint")
 
 
+def test_a_batch_writes_only_the_hours_it_updates(spark, scratch):
+    # Trips made up for the test: the second file adds to an hour of the first and has one without a fare.
+    files = [[("2024-05-01 10:05:00", 2.5), ("2024-05-01 11:05:00", 1.0), ("2024-05-09 09:00:00", 4.0)],
+             [("2024-05-01 10:59:59", 1.5), ("2024-04-01 00:00:00", None)]]
+    for i, trips in enumerate(files):
+        spark.createDataFrame([(f"f{i}", n, json.dumps({"tpep_pickup_datetime": at, "fare_amount": fare}))
+                               for n, (at, fare) in enumerate(trips)], "file_name string, line_number int, line string"
+                              ).withColumn("file_modified", F.lit("2024-05-10").cast("timestamp")
+                                           ).write.mode("append").parquet(f"{scratch}/in")
+        counts = trip_streams.run_hourly_counts(spark, f"{scratch}/in", f"{scratch}/hours", f"{scratch}/checkpoint")
+    assert spark.read.parquet(f"{scratch}/hours").count() == 3 + 2
+    assert {(f"{r.window_start:%m-%d %H}", r.trips, r.fare_total) for r in counts.collect()} == {
+        ("05-01 10", 2, 4.0), ("05-01 11", 1, 1.0), ("05-09 09", 1, 4.0), ("04-01 00", 1, None)}
+
+
 def test_latency_percentiles_and_dimensions_match_their_definition(spark, sf001):
-    import json
     import math
     from collections import defaultdict
 
