@@ -2,11 +2,11 @@
 
 A text is cut into segments that are encoded independently of each other, and
 each distinct segment is encoded once a task.  The words of new segments are
-inserted into a trie, which is walked depth first.  Each node keeps one
-state: the last token of the encoding of its prefix.  That token is the one
-ending at the node which may follow the last token of the prefix before it,
-so a prefix shared by many words is encoded once, and a word's tokens are
-read off its path backwards.
+taken in sorted order.  Each prefix of a word has one state: the last token
+of its encoding.  That token is the one ending there which may follow the
+last token of the prefix before it.  A word keeps the states of the prefix
+that it shares with the word before, so that prefix is encoded once, and its
+tokens are read off the states backwards.
 """
 
 from __future__ import annotations
@@ -16,12 +16,13 @@ import json
 import os
 import re
 import struct
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ingestwatch.llm.common import documents, map_texts
 
-#: Distinct segments a task remembers before it starts over; bounds its memory.
+#: Distinct segments a task remembers before it forgets those not in use; bounds its memory.
 REMEMBERED = 500_000
 #: Characters of a text that are cut into segments at a time.
 WINDOW = 1 << 20
@@ -44,7 +45,7 @@ def byte_letters() -> dict[str, int]:
 
 
 class PrefixEncoder:
-    """BPE over words by last-token states on a trie.
+    """BPE over words by the last token of each prefix.
 
     Words and vocabulary entries are strings with one character for each byte.
     """
@@ -52,7 +53,7 @@ class PrefixEncoder:
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]]):
         self.vocab = vocab
         self.longest = max(map(len, vocab))
-        self.text = {i: t for t, i in vocab.items()}
+        self.size = {i: len(t) for t, i in vocab.items()}
         #: Rank of the merge that makes a token (-1: a single letter), and its two parts.
         self.rank = dict.fromkeys(vocab.values(), -1)
         self.parts: dict[int, tuple[int, int]] = {}
@@ -62,70 +63,57 @@ class PrefixEncoder:
             self.joined[pair] = rank
             if whole not in self.parts:
                 self.parts[whole], self.rank[whole] = pair, rank
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.may_follow = cache(self._may_follow)
 
-    def may_follow(self, left: int, right: int) -> bool:
+    def _may_follow(self, left: int, right: int) -> bool:
         """Whether BPE leaves these two tokens side by side.
 
         The merges that made the two tokens are undone, latest first.  If a
         merge across the border would have come before one that is undone,
         the tokens can't both arise.
         """
-        found = self.follows.get((left, right))
-        if found is None:
-            a, b, before = left, right, len(self.joined)
-            found = True
-            while found:
-                across = self.joined.get((a, b))
-                if across is not None and across < before:
-                    found = False
-                elif self.rank[a] < 0 and self.rank[b] < 0:
-                    break
-                elif self.rank[a] > self.rank[b]:
-                    # The left token's merge goes first on a tie with one across the border.
-                    before, a = self.rank[a], self.parts[a][1]
-                else:
-                    before, b = self.rank[b] + 1, self.parts[b][0]
-            self.follows[left, right] = found
-        return found
+        before = len(self.joined)
+        while True:
+            across = self.joined.get((left, right))
+            if across is not None and across < before:
+                return False
+            if self.rank[left] < 0 and self.rank[right] < 0:
+                return True
+            if self.rank[left] > self.rank[right]:
+                # The left token's merge goes first on a tie with one across the border.
+                before, left = self.rank[left], self.parts[left][1]
+            else:
+                before, right = self.rank[right] + 1, self.parts[right][0]
 
     def encode(self, words: set[str]) -> dict[str, list[int]]:
         """Token ids of each word."""
-        root: dict = {}
-        for word in words:
-            node = root
-            for letter in word:
-                if letter not in node:
-                    node[letter] = {}
-                node = node[letter]
-            node[""] = word
-        found, last = {}, []
-        vocab, text, may_follow, longest = self.vocab, self.text, self.may_follow, self.longest
-        waiting = [(letter, child) for letter, child in root.items() if letter]
-        while waiting:
-            prefix, node = waiting.pop()
-            end = len(prefix)
-            del last[end - 1:]
-            # Only one token fits; often it is the token before, grown by this letter.
-            start = end - 1 - len(text[last[-1]]) if last else 0
-            token = vocab.get(prefix[start:])
-            if token is None or start and not may_follow(last[start - 1], token):
-                for start in range(max(0, end - longest), end):
-                    token = vocab.get(prefix[start:])
-                    if token is not None and (not start or may_follow(last[start - 1], token)):
-                        break
-                else:
-                    raise ValueError(f"the vocabulary can't spell {prefix!r}")
-            last.append(token)
-            for letter, child in node.items():
-                if letter:
-                    waiting.append((prefix + letter, child))
-                else:
-                    ids, at = [], end
-                    while at:
-                        ids.append(last[at - 1])
-                        at -= len(text[last[at - 1]])
-                    found[child] = ids[::-1]
+        found, last, before = {}, [], ""
+        vocab, size, may_follow, longest = self.vocab.get, self.size, self.may_follow, self.longest
+        for word in sorted(words):
+            shared = 0
+            for letter, other in zip(word, before):
+                if letter != other:
+                    break
+                shared += 1
+            del last[shared:]
+            start = shared - size[last[-1]] if last else 0
+            for end in range(shared + 1, len(word) + 1):
+                # Only one token fits; often it is the token before, grown by this letter, or else a short one.
+                token = vocab(word[start:end])
+                if token is None or start and not may_follow(last[start - 1], token):
+                    for start in range(end - 1, max(0, end - longest) - 1, -1):
+                        token = vocab(word[start:end])
+                        if token is not None and (not start or may_follow(last[start - 1], token)):
+                            break
+                    else:
+                        raise ValueError(f"the vocabulary can't spell {word[:end]!r}")
+                last.append(token)
+            ids, at = [], len(word)
+            while at:
+                ids.append(last[at - 1])
+                at -= size[last[at - 1]]
+            found[word] = ids[::-1]
+            before = word
         return found
 
 
@@ -205,7 +193,11 @@ class ByteLevelCodec:
     def _learn(self, segments: set[str]) -> None:
         """Encode new segments; those of their words that aren't known yet share one trie."""
         known, cut = self.known, {}
+        special = self.specials.search(MARK.join(segments))
         for segment in segments:
+            if not special:
+                cut[segment] = self._words(segment)
+                continue
             parts, at = [], 0
             for special in self.specials.finditer(segment):
                 parts += [*self._words(segment[at:special.start()]), special[0]]
@@ -224,9 +216,11 @@ class ByteLevelCodec:
         import numpy as np
 
         cut = [[self.segments(part) for part in windows(text)] for text in texts]
+        used = set().union(*(segments for parts in cut for segments in parts))
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if new := {s for parts in cut for segments in parts for s in segments} - self.known.keys():
+            # Words that are still in use are likely to come again.
+            self.known = {s: self.known[s] for s in used & self.known.keys()}
+        if new := used - self.known.keys():
             self._learn(new)
         of = self.known.__getitem__
         return [np.frombuffer(b"".join(b"".join(map(of, segments)) for segments in parts), "<u4")

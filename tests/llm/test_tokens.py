@@ -67,6 +67,17 @@ def test_spliced_chunks_equal_whole_text(pieces, parts, chunk, overlap):
     assert token_counts.encode_long(pieces, text, chunk, overlap) == pieces.encode(text)
 
 
+def test_words_in_use_are_encoded_once(tokenizers, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 3)
+    codec, encoded = bpe.ByteLevelCodec(f"{tokenizers}/byte_bpe_50k.json"), []
+    encode = codec.words.encode
+    monkeypatch.setattr(codec.words, "encode", lambda words: encoded.extend(words) or encode(words))
+    first = codec.encode(["one two three four"])
+    again = codec.encode(["one two three four", "one five"])
+    assert first[0].tolist() == again[0].tolist()
+    assert sorted(encoded) == [" five", " four", " three", " two", "one"]
+
+
 def test_windows_join_to_the_text():
     text = "ab cd  ef\n" * 50
     parts = bpe.windows(text, 7)
